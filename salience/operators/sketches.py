@@ -1,0 +1,44 @@
+"""Approximate aggregates with bounded memory and stated error.
+
+Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
+percentile sketches. Frequent items use a Misra-Gries summary: each task
+keeps at most ``capacity`` counters over its rows (an Arrow batch at a time),
+subtracting the (capacity+1)-th largest counter whenever it overflows. Every
+counter underestimates its word by at most rows/(capacity+1) of that task;
+summed over tasks the error stays below T/(capacity+1) for T rows in all.
+Only the per-task summaries (at most ``capacity`` rows each) are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(column: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            seen = batch[column].dropna().value_counts()
+            counters = counters.add(seen, fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({"item": counters.index.astype(object), "est": counters.values})
+
+    return summarize
+
+
+def frequent_items(items: DataFrame, column: str, capacity: int = 20_000) -> DataFrame:
+    """``(item, est)``: Misra-Gries estimates of the most frequent values.
+
+    Each ``est`` lies within T/(capacity+1) below the exact count, where T is
+    the number of rows; values missing from the result occur at most that often.
+    """
+    partial = items.select(column).mapInPandas(
+        _misra_gries(column, capacity), "item string, est long"
+    )
+    return partial.groupBy("item").agg(F.sum("est").alias("est"))
