@@ -10,6 +10,11 @@ the whole table into one task: rows are range-partitioned on the ordering,
 each row gets its index within its partition, and a per-partition size table
 (one row per partition and group piece, so bounded by the number of groups
 plus partitions) turns that into an exact position.
+
+The range-partitioned, sorted rows are checkpointed to the shared checkpoint
+folder before they are numbered. Both the size table and the numbered rows
+read that one copy; recomputing the sort instead could sample different
+range bounds (its input order is not fixed) and number the rows differently.
 """
 
 from __future__ import annotations
@@ -31,10 +36,6 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[Column]:
-    return [left[n].eqNullSafe(right[n]) for n in names]
-
-
 def positions(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -52,6 +53,7 @@ def positions(
     ordered = (
         df.repartitionByRange(_partitions(df), *keys)
         .sortWithinPartitions(*keys)
+        .checkpoint(eager=True)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
     )
