@@ -44,7 +44,7 @@ REVISION_WORD_DELTAS_SQL = (
 CROSS_CORPUS_SUMMARY_SQL = (
     f"WITH {_LINES}, acounts AS (SELECT word, count(*) AS cnt FROM "
     f"(SELECT unnest({R.counted_words('sentence')}) AS word FROM lines) GROUP BY word), "
-    "feed AS (SELECT msg_id, any_value(sentence) AS sentence FROM line_feed GROUP BY msg_id), "
+    "feed AS (SELECT DISTINCT ON (msg_id) msg_id, sentence FROM line_feed ORDER BY msg_id, received_at), "
     "tok AS (SELECT msg_id, unnest(" + R.raw_tokens("sentence") + ") AS token FROM feed), "
     "tot AS (SELECT t.msg_id, sum(c.cnt) AS total FROM tok t JOIN acounts c ON t.token = c.word GROUP BY t.msg_id), "
     "sc AS (SELECT f.msg_id, f.sentence, CAST(coalesce(total, 0) AS BIGINT) AS score FROM feed f "

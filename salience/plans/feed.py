@@ -111,12 +111,8 @@ def top_words_per_collection(spark: SparkSession, tables_dir: str, k: int = 20)
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the distinct words per collection.
-
-    Distinct words do not change with repeated deliveries, so the feed is
-    read as delivered, without a deduplication shuffle.
-    """
-    raw = read_table(spark, tables_dir, "line_feed", ["collection", "sentence"])
+    """HyperLogLog estimate of the distinct words per collection (each message once)."""
+    raw = feed_lines(spark, tables_dir, ["collection", "sentence"])
     words = raw.select("collection", F.explode(counted_words("sentence")).alias("word"))
     return words.groupBy("collection").agg(
         F.approx_count_distinct("word", rsd).cast("double").alias("estimate")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from salience.plans import sql_rules as R
 
 _FIRST = (
-    "msgs AS (SELECT msg_id, any_value(collection) AS collection, any_value(doc_ref) AS doc_ref, "
-    "any_value(line_no) AS line_no, any_value(sentence) AS sentence, any_value(lang) AS lang, "
-    "any_value(emitted_at) AS emitted_at, min(received_at) AS received_at FROM line_feed GROUP BY msg_id)"
+    "msgs AS (SELECT DISTINCT ON (msg_id) msg_id, collection, doc_ref, line_no, sentence, lang, emitted_at, "
+    "received_at FROM line_feed ORDER BY msg_id, received_at)"
 )
 _LINES = _FIRST + ", lines AS (SELECT * FROM msgs)"
 _SCORED = _LINES + ", " + R.scored("lines", "msg_id")

@@ -78,11 +78,6 @@ def scored(lines: str, ids: str, by: str = "", normalize: bool = False, prefix:
     return ", ".join(ctes)
 
 
-def distinct_feed(columns: str) -> str:
-    """One row per msg_id of ``line_feed`` with ``columns`` (copies agree on them)."""
-    return f"SELECT msg_id, {columns} FROM (SELECT DISTINCT ON (msg_id) msg_id, {columns} FROM line_feed ORDER BY msg_id)"
-
-
 def current_articles() -> str:
     return (
         "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY article_id "

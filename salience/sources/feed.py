@@ -1,9 +1,11 @@
 """The line feed: one row per delivered message, redeliveries included.
 
-A line is a distinct ``msg_id``; copies of a message differ at most in
-``received_at``. Deduplication is one aggregation keyed by ``msg_id`` with a
-partial aggregation before the shuffle, so copies that land in the same
-input split are merged before they travel.
+A line is a distinct ``msg_id``. A message is taken from its earliest
+delivery (deliveries arriving at the same time are copies of each other), so
+the choice does not depend on the order rows are read in even if a
+redelivery carries different content. Deduplication is one ``min_by``
+aggregation keyed by ``msg_id``, partial before the shuffle, so copies that
+land in the same input split are merged before they travel.
 """
 
 from __future__ import annotations
@@ -28,14 +30,14 @@ FEED_COLUMNS = (
 
 
 def distinct_messages(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``msg_id`` with ``columns``; ``received_at`` is the earliest."""
+    """One row per ``msg_id`` with ``columns`` taken from its earliest delivery."""
     cols = [c for c in columns if c != "msg_id"]
-    aggs = [
-        F.min(c).alias(c) if c == "received_at" else F.any_value(c).alias(c) for c in cols
-    ]
-    if not aggs:
+    if not cols:
         return feed.select("msg_id").distinct()
-    return feed.groupBy("msg_id").agg(*aggs)
+    first = feed.groupBy("msg_id").agg(
+        F.min_by(F.struct(*cols), F.col("received_at")).alias("_first")
+    )
+    return first.select("msg_id", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def feed_lines(
@@ -43,5 +45,5 @@ def feed_lines(
 ) -> DataFrame:
     """``(msg_id, *columns)``: every message once, read with only those columns."""
     cols = ["msg_id", *[c for c in columns if c != "msg_id"]]
-    raw = read_table(spark, tables_dir, "line_feed", cols)
+    raw = read_table(spark, tables_dir, "line_feed", [*cols, "received_at"] if "received_at" not in cols else cols)
     return distinct_messages(raw, cols)

@@ -4,8 +4,8 @@ The feed is read with ``readStream`` under its declared schema and processed
 by ``foreachBatch`` sinks with a checkpoint, so a stopped job resumes where
 it left off. Each micro-batch:
 
-1. collapses the deliveries of a message inside the batch (earliest
-   ``received_at`` wins; copies agree on every other column);
+1. collapses the deliveries of a message inside the batch (the earliest
+   delivery wins);
 2. drops messages already seen in earlier batches by an anti-join with the
    job's ``seen`` log, which is partitioned by emitted day; copies share
    ``emitted_at``, so only the days present in the batch are read;
@@ -43,7 +43,7 @@ from salience.functions.text import counted_words
 from salience.operators.counting import count_tokens
 from salience.operators.ranking import top_n_per_group
 from salience.plans.summarize import summarize_per_group
-from salience.sources.feed import FEED_COLUMNS
+from salience.sources.feed import FEED_COLUMNS, distinct_messages
 from salience.streaming import state
 
 FEED_SCHEMA = StructType(
@@ -126,10 +126,7 @@ def new_messages(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     The result is persisted for the batch; the caller unpersists it.
     """
     spark = batch.sparkSession
-    msgs = batch.groupBy("msg_id").agg(
-        *[F.any_value(c).alias(c) for c in FEED_COLUMNS if c not in ("msg_id", "received_at")],
-        F.min("received_at").alias("received_at"),
-    ).withColumn("day", utc_day())
+    msgs = distinct_messages(batch, FEED_COLUMNS).withColumn("day", utc_day())
     # A batch spans few emitted days; only those partitions of the log are read.
     days = [r[0] for r in msgs.select("day").distinct().collect()]
     seen = state.read_log(spark, seen_dir, SEEN_SCHEMA).filter(
