@@ -4,12 +4,17 @@ A line's score is the sum, over its raw tokens, of the count of the
 byte-equal word (0 when there is none); repeats add and blank lines score 0.
 
 The lookup is an equi-join of token rows with the count table on the word.
-Spark broadcasts the count table when its runtime size allows, and falls
-back to a shuffle join for a vocabulary too large to broadcast. A shuffle
-join on the word would put every occurrence of a very frequent word (``the``
-alone is a few percent of all tokens, and one word may be far more) into one
-task, so the most frequent keys of the count table are matched first against
-a small broadcast table of bounded size, and their token rows then travel to
+Spark broadcasts the count table when its measured size allows, and falls
+back to a shuffle join for a vocabulary too large to broadcast. In a shuffle
+join every occurrence of a very frequent word (``the`` alone is a few
+percent of all tokens, and one word may be far more) lands in one reducer
+partition; adaptive execution's skew-join handling splits such a partition
+into several tasks by map output, which is exact and costs nothing when the
+table is broadcast. That is the default.
+
+For clusters running without adaptive execution, ``hot_keys > 0`` salts
+explicitly: the most frequent keys of the count table (a table of bounded
+size) are matched first by a broadcast join, and their token rows travel to
 the shuffle join under spread-out keys that can never match a word (they
 contain a space, which no word does).
 """
@@ -27,8 +32,9 @@ from salience.functions.text import (
     raw_tokens,
 )
 
-# Number of most frequent (group, word) keys matched by a broadcast join.
-HOT_KEYS = 512
+# Most frequent (group, word) keys matched by a broadcast join when salting
+# explicitly; 0 leaves skew to adaptive execution.
+HOT_KEYS = 0
 
 
 def split_words(lines: DataFrame, keep: Sequence[str], col: str = "sentence") -> DataFrame:
@@ -53,12 +59,18 @@ def lookup_word_counts(
     ``counts`` has ``(*by, word, cnt)`` with one row per group and word.
     """
     by = list(by)
-    spread = [c for c in tokens.columns]
+    spread = list(tokens.columns)
     table = counts.select(
         *[F.col(b).alias(f"_cb_{b}") for b in by],
         F.col("word").alias("_cw"),
         F.col("cnt").cast("bigint").alias("_cc"),
     )
+    if hot_keys <= 0:
+        cond = [tokens[token_col] == table["_cw"]] + [tokens[b].eqNullSafe(table[f"_cb_{b}"]) for b in by]
+        joined = tokens.join(table, cond, "left")
+        return joined.withColumn("cnt", F.coalesce("_cc", F.lit(0)).cast("bigint")).drop(
+            "_cc", "_cw", *[f"_cb_{b}" for b in by]
+        )
     hot = table.orderBy(F.desc("_cc")).limit(hot_keys).select(
         *[F.col(f"_cb_{b}").alias(f"_hb_{b}") for b in by],
         F.col("_cw").alias("_hw"),
@@ -122,3 +134,30 @@ def score_sentences(
     """
     scores = line_scores(lines, counts, ids, by, col, normalize).select(*ids, "score")
     return lines.join(scores, list(ids), "inner")
+
+
+def _best_first(ids: Sequence[str]) -> list:
+    return [F.desc("score"), *[F.asc(i) for i in ids]]
+
+
+def sort_sentences(scored: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Every scored line with ``pos``: its place from 0, best first, ties by ids."""
+    from salience.operators.ranking import positions
+
+    return positions(scored, _best_first(ids), name="pos")
+
+
+def top_sentences(scored: DataFrame, ids: Sequence[str], n: int = 10) -> DataFrame:
+    """The first ``n`` scored lines best first, with ``rank`` from 1 (``n < 0``: all)."""
+    from salience.operators.ranking import top_n
+
+    return top_n(scored, n, _best_first(ids))
+
+
+def top_sentences_per_group(
+    scored: DataFrame, ids: Sequence[str], by: Sequence[str], n: int = 10
+) -> DataFrame:
+    """The first ``n`` scored lines of every group of ``by``, with ``rank`` per group."""
+    from salience.operators.ranking import top_n_per_group
+
+    return top_n_per_group(scored, by, n, _best_first(ids))
