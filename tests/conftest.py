@@ -8,19 +8,18 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from salience.session import with_recommended
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    session = with_recommended(
         SparkSession.builder.master("local[8]")
         .appName("salience-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
-        .getOrCreate()
-    )
+    ).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salience-ckpt-"))
