@@ -24,6 +24,13 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings fixed when the SparkContext starts: checkpoint files that no
+# DataFrame references any more are removed by Spark's cleaner.
+CONTEXT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def apply_recommended(spark: SparkSession) -> SparkSession:
     """Set the recommended SQL settings on a running session."""
     for key, value in RECOMMENDED_CONF.items():
@@ -33,6 +40,6 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
 
 def with_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
     """Add the recommended settings to a session builder."""
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **CONTEXT_CONF}.items():
         builder = builder.config(key, value)
     return builder
