@@ -30,11 +30,25 @@ def _order(ids: Sequence[str]) -> list:
 def _with_text(
     best: DataFrame, lines: DataFrame, ids: Sequence[str], text_cols: Sequence[str], bounded: bool
 ) -> DataFrame:
-    """Join the chosen rows back to their text on the unique line ids."""
-    text = lines.select(*ids, *[c for c in text_cols if c not in best.columns])
-    # A bounded top-N has a proven row bound, so it may be broadcast.
-    side = F.broadcast(best) if bounded else best
-    return text.join(side, list(ids), "inner")
+    """Join the chosen rows back to their text on the unique line ids.
+
+    A bounded top-N (at most ``TOP_N_IN_MEMORY`` rows, the result itself) is
+    computed once and held as a small local table. Its id values then filter
+    the text side; Spark pushes those filters below the line split into the
+    scan, where Parquet row-group statistics skip everything that cannot
+    hold a chosen line, so the text is not read in full a second time.
+    """
+    extra = [c for c in text_cols if c not in best.columns]
+    if not bounded:
+        return lines.select(*ids, *extra).join(best, list(ids), "inner")
+    spark = best.sparkSession
+    chosen = best.collect()
+    local = spark.createDataFrame(chosen, best.schema)
+    keep = F.lit(True)
+    for i in ids:
+        keep = keep & F.col(i).isin(sorted({r[i] for r in chosen}))
+    text = lines.filter(keep).select(*ids, *extra)
+    return text.join(F.broadcast(local), list(ids), "inner")
 
 
 def summarize_with_counts(
