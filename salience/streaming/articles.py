@@ -11,9 +11,13 @@ each article whose current revision changed in the batch, the counts of the
 new body are added and those of the replaced body subtracted, and words
 whose count reaches 0 leave the table.
 
-Snapshot and counts are versioned per batch (see
-:mod:`salience.streaming.state`), so a replayed batch recomputes the same
-version from the previous one and no revision is ever applied twice.
+Snapshot and counts are bucket tables (see :mod:`salience.streaming.state`):
+the snapshot is bucketed by article and the counts by word, and a batch
+reads and rewrites only the buckets it touches, each as a new version keyed
+by the batch id. A replayed batch reads the versions from before it and
+rewrites the same folders, so no revision is ever applied twice. A counts
+bucket that empties keeps one marker row (null word) so that its new,
+empty version is still found.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ REVISION_SCHEMA = StructType(
     ]
 )
 COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
+DEFAULT_BUCKETS = 64
 
 
 def read_revision_stream(
@@ -68,6 +73,7 @@ def maintain_articles(
     with_counts: bool = True,
     file_glob: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> tuple[DataFrame, DataFrame]:
     """Stream the revision log into the snapshot (and counts) tables.
 
@@ -77,12 +83,18 @@ def maintain_articles(
     columns = REVISION_SCHEMA.fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = state.read_version(spark, snap_dir, batch_id - 1, REVISION_SCHEMA)
         incoming = latest_revisions(batch.select(*columns)).select(*columns)
-        merged = latest_revisions(previous.unionByName(incoming)).select(*columns)
-        state.write_version(merged, snap_dir, batch_id)
-        if not with_counts:
-            return
+        incoming = incoming.withColumn("bucket", state.bucket_of("article_id", buckets)).persist()
+        # At most ``buckets`` values reach the driver.
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        previous = state.read_buckets(spark, snap_dir, REVISION_SCHEMA, touched, batch_id)
+        merged = latest_revisions(previous.unionByName(incoming.drop("bucket"))).select(*columns)
+        state.write_buckets(merged.withColumn("bucket", state.bucket_of("article_id", buckets)), snap_dir, batch_id)
+        if with_counts:
+            _update_counts(incoming.drop("bucket"), previous, batch_id)
+        incoming.unpersist()
+
+    def _update_counts(incoming: DataFrame, previous: DataFrame, batch_id: int) -> None:
         old = previous.select(
             "article_id", revision_order().alias("_old"), F.col("body").alias("_old_body"),
             F.col("change").alias("_old_change"),
@@ -97,16 +109,27 @@ def maintain_articles(
             ),
             -1,
         )
-        before = state.read_version(spark, counts_dir, batch_id - 1, COUNT_SCHEMA)
+        delta = (
+            added.unionByName(replaced).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+            .withColumn("bucket", state.bucket_of("word", buckets)).persist()
+        )
+        touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+        before = state.read_buckets(spark, counts_dir, COUNT_SCHEMA, touched, batch_id).filter(
+            F.col("word").isNotNull()
+        ).withColumn("bucket", state.bucket_of("word", buckets))
         after = (
-            before.unionByName(added).unionByName(replaced)
-            .groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            before.unionByName(delta)
+            .groupBy("bucket", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
             .filter(F.col("cnt") != 0)
         )
-        state.write_version(after, counts_dir, batch_id)
+        markers = delta.select("bucket").distinct().select(
+            F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("cnt"), "bucket"
+        )
+        state.write_buckets(after.select("word", "cnt", "bucket").unionByName(markers), counts_dir, batch_id)
+        delta.unpersist()
 
     run_available(read_revision_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
-    snapshot = state.latest_version(spark, snap_dir, REVISION_SCHEMA)
+    snapshot = state.read_buckets(spark, snap_dir, REVISION_SCHEMA)
     current = snapshot.filter(F.col("change") != "delete").drop("change")
-    counts = state.latest_version(spark, counts_dir, COUNT_SCHEMA)
+    counts = state.read_buckets(spark, counts_dir, COUNT_SCHEMA).filter(F.col("word").isNotNull())
     return current, counts

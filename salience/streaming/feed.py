@@ -160,20 +160,36 @@ def ingest_lines(spark: SparkSession, source: str, work: str, file_glob: str | N
     return lines_dir
 
 
-def running_word_counts(spark: SparkSession, source: str, work: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Keep a word-count table over every distinct line received, updated per batch."""
+def running_word_counts(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    file_glob: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Keep a word-count table over every distinct line received, updated per batch.
+
+    The table is bucketed by word; a batch rewrites only the buckets whose
+    words it adds to (see :func:`salience.streaming.state.read_buckets`).
+    """
     counts_dir, seen_dir = f"{work}/counts", f"{work}/seen"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = new_messages(batch, batch_id, seen_dir)
-        delta = count_tokens(fresh, ())
-        previous = state.read_version(spark, counts_dir, batch_id - 1, COUNT_SCHEMA)
-        merged = previous.unionByName(delta).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        state.write_version(merged, counts_dir, batch_id)
+        delta = count_tokens(fresh, ()).withColumn("bucket", state.bucket_of("word", buckets)).persist()
+        # At most ``buckets`` values reach the driver.
+        touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+        previous = state.read_buckets(spark, counts_dir, COUNT_SCHEMA, touched, batch_id).withColumn(
+            "bucket", state.bucket_of("word", buckets)
+        )
+        merged = previous.unionByName(delta).groupBy("bucket", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+        state.write_buckets(merged.select("word", "cnt", "bucket"), counts_dir, batch_id)
+        delta.unpersist()
         fresh.unpersist()
 
     run_available(read_feed_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
-    return state.latest_version(spark, counts_dir, COUNT_SCHEMA)
+    return state.read_buckets(spark, counts_dir, COUNT_SCHEMA)
 
 
 def _advance_watermark(spark: SparkSession, base: str, batch_id: int, batch: DataFrame):

@@ -81,3 +81,51 @@ def read_log(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
     if not path_exists(spark, base):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(base)
+
+
+def bucket_of(col: str, buckets: int):
+    """Hash bucket of a key column, for tables rewritten one bucket at a time."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _bucket_paths(spark: SparkSession, base: str, buckets: Sequence[int] | None, before: int) -> list[str]:
+    names = subfolders(spark, base)
+    wanted = None if buckets is None else {f"bucket={b}" for b in buckets}
+    paths = []
+    for name in names:
+        if not name.startswith("bucket=") or (wanted is not None and name not in wanted):
+            continue
+        done = [n for n in subfolders(spark, f"{base}/{name}") if n.startswith("batch=") and int(n[6:]) < before]
+        if done:
+            paths.append(f"{base}/{name}/{max(done, key=lambda n: int(n[6:]))}")
+    return paths
+
+
+def read_buckets(
+    spark: SparkSession,
+    base: str,
+    schema: StructType,
+    buckets: Sequence[int] | None = None,
+    before: int = 1 << 62,
+) -> DataFrame:
+    """The newest version, written before batch ``before``, of each bucket.
+
+    ``buckets`` limits the read to those buckets (all when None). A bucket
+    table is rewritten one touched bucket at a time: batch K writes
+    ``bucket=<b>/batch=<K>`` for the buckets it changed, so a batch costs the
+    size of its buckets, not of the whole table, and a replayed batch
+    rewrites exactly its own folders.
+    """
+    paths = _bucket_paths(spark, base, buckets, before)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write the new versions of the buckets in ``df`` (it has a ``bucket`` column)."""
+    from pyspark.sql import functions as F
+
+    append_batch(df.withColumn("batch", F.lit(batch_id).cast("bigint")), base, ["bucket"])
