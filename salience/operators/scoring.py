@@ -52,13 +52,21 @@ def lookup_word_counts(
     token_col: str = "token",
     by: Sequence[str] = (),
     hot_keys: int = HOT_KEYS,
+    null_groups: bool = True,
 ) -> DataFrame:
     """Attach ``cnt`` to every token row: the count of the byte-equal word
-    within the same ``by`` group (null-safe), 0 when there is none.
+    within the same ``by`` group, 0 when there is none.
 
     ``counts`` has ``(*by, word, cnt)`` with one row per group and word.
+    With ``null_groups`` a null group value matches a null one (null-safe
+    equality); pass False when the group columns are never null, which keeps
+    the join keys plain columns.
     """
     by = list(by)
+
+    def same(left, right):
+        return left.eqNullSafe(right) if null_groups else left == right
+
     spread = list(tokens.columns)
     table = counts.select(
         *[F.col(b).alias(f"_cb_{b}") for b in by],
@@ -66,7 +74,7 @@ def lookup_word_counts(
         F.col("cnt").cast("bigint").alias("_cc"),
     )
     if hot_keys <= 0:
-        cond = [tokens[token_col] == table["_cw"]] + [tokens[b].eqNullSafe(table[f"_cb_{b}"]) for b in by]
+        cond = [tokens[token_col] == table["_cw"]] + [same(tokens[b], table[f"_cb_{b}"]) for b in by]
         joined = tokens.join(table, cond, "left")
         return joined.withColumn("cnt", F.coalesce("_cc", F.lit(0)).cast("bigint")).drop(
             "_cc", "_cw", *[f"_cb_{b}" for b in by]
@@ -76,7 +84,7 @@ def lookup_word_counts(
         F.col("_cw").alias("_hw"),
         F.col("_cc").alias("_hc"),
     )
-    hot_cond = [tokens[token_col] == hot["_hw"]] + [tokens[b].eqNullSafe(hot[f"_hb_{b}"]) for b in by]
+    hot_cond = [tokens[token_col] == hot["_hw"]] + [same(tokens[b], hot[f"_hb_{b}"]) for b in by]
     # The hot table holds at most hot_keys rows, so broadcasting it is safe.
     marked = tokens.join(F.broadcast(hot), hot_cond, "left").drop(
         "_hw", *[f"_hb_{b}" for b in by]
@@ -89,7 +97,7 @@ def lookup_word_counts(
             F.concat(F.lit(" "), F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("string"))
         ),
     )
-    cond = [marked["_key"] == table["_cw"]] + [marked[b].eqNullSafe(table[f"_cb_{b}"]) for b in by]
+    cond = [marked["_key"] == table["_cw"]] + [same(marked[b], table[f"_cb_{b}"]) for b in by]
     joined = marked.join(table, cond, "left")
     return joined.withColumn("cnt", F.coalesce("_hc", "_cc", F.lit(0)).cast("bigint")).drop(
         "_key", "_hc", "_cc", "_cw", *[f"_cb_{b}" for b in by]
@@ -103,6 +111,7 @@ def line_scores(
     by: Sequence[str] = (),
     col: str = "sentence",
     normalize: bool = False,
+    null_groups: bool = True,
 ) -> DataFrame:
     """``(*ids, *by, score)`` for every line, without the text.
 
@@ -114,7 +123,7 @@ def line_scores(
     keep = ids + [b for b in by if b not in ids]
     words = counted_words(col, True, IGNORED_PUNCTUATION) if normalize else raw_tokens(col)
     tokens = lines.select(*keep, F.explode_outer(words).alias("token"))
-    looked = lookup_word_counts(tokens, counts, "token", by)
+    looked = lookup_word_counts(tokens, counts, "token", by, null_groups=null_groups)
     return looked.groupBy(*keep).agg(F.sum("cnt").cast("bigint").alias("score"))
 
 

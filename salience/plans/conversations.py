@@ -27,5 +27,6 @@ def conversation_summaries(spark: SparkSession, tables_dir: str, n: int = 3) ->
         n,
         order_ids=["turn", "line_no", "sentence", "row_id"],
         text_cols=["role", "sentence"],
+        null_groups=False,
     )
     return out.select("conv_id", "rank", "turn", "role", "line_no", "score", "sentence")

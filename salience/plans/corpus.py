@@ -58,7 +58,7 @@ def folder_summaries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     """Every folder's N best lines under that folder's own word counts."""
     lines = read_corpus_lines(spark, tables_dir)
     out = summarize_per_group(
-        lines, LINE_IDS, ["folder"], n, order_ids=NAME_ORDER, text_cols=["sentence"]
+        lines, LINE_IDS, ["folder"], n, order_ids=NAME_ORDER, text_cols=["sentence"], null_groups=False
     )
     return out.select("folder", "name", "line_no", "score", "sentence", "rank")
 

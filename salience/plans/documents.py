@@ -154,7 +154,7 @@ def documents_top_sentences_per_lang(spark: SparkSession, tables_dir: str, n: in
 def documents_summarize_per_document(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """A summary of every document under its own word counts."""
     lines = document_lines(spark, tables_dir)
-    out = summarize_per_group(lines, IDS, ["doc_id"], n, order_ids=["line_no"])
+    out = summarize_per_group(lines, IDS, ["doc_id"], n, order_ids=["line_no"], null_groups=False)
     return out.select("doc_id", "rank", "line_no", "score", "sentence")
 
 

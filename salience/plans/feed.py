@@ -42,14 +42,16 @@ def feed_summary_per_document(spark: SparkSession, tables_dir: str, n: int = 3)
     lines = feed_lines(spark, tables_dir, ["doc_ref", "line_no", "sentence"]).filter(
         F.col("doc_ref").isNotNull()
     )
-    out = summarize_per_group(lines, ["msg_id"], ["doc_ref"], n, order_ids=["line_no", "msg_id"])
+    out = summarize_per_group(
+        lines, ["msg_id"], ["doc_ref"], n, order_ids=["line_no", "msg_id"], null_groups=False
+    )
     return out.select("doc_ref", "msg_id", "line_no", "score", "sentence", "rank")
 
 
 def feed_summary_per_collection(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Each collection's N best lines under that collection's own counts."""
     lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
-    out = summarize_per_group(lines, ["msg_id"], ["collection"], n)
+    out = summarize_per_group(lines, ["msg_id"], ["collection"], n, null_groups=False)
     return out.select("collection", "msg_id", "score", "sentence", "rank")
 
 
@@ -72,7 +74,7 @@ def collection_default_summaries(spark: SparkSession, tables_dir: str) -> DataFr
     config = read_table(spark, tables_dir, "collections", ["collection", "default_n"], False)
     lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
     counts = count_tokens(lines, ["collection"])
-    scores = line_scores(lines, counts, ["msg_id"], ["collection"])
+    scores = line_scores(lines, counts, ["msg_id"], ["collection"], null_groups=False)
     scores = scores.join(F.broadcast(config), "collection", "inner")
     placed = positions(scores, [F.desc("score"), "msg_id"], by=["collection"], name="_pos")
     kept = placed.filter((F.col("default_n") < 0) | (F.col("_pos") < F.col("default_n")))

@@ -50,5 +50,7 @@ def page_text_summary(spark: SparkSession, tables_dir: str, n: int = 3) -> DataF
     """Every page's N best text lines under the page's own word counts."""
     pages = read_table(spark, tables_dir, "pages", ["page_id", "html"])
     lines = page_lines(pages)
-    out = summarize_per_group(lines, ["page_id", "line_no"], ["page_id"], n, order_ids=["line_no"])
+    out = summarize_per_group(
+        lines, ["page_id", "line_no"], ["page_id"], n, order_ids=["line_no"], null_groups=False
+    )
     return out.select("page_id", "rank", "line_no", "score", "sentence")

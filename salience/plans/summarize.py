@@ -99,19 +99,21 @@ def summarize_per_group(
     col: str = "sentence",
     counts_by: Sequence[str] | None = None,
     text_cols: Sequence[str] | None = None,
+    null_groups: bool = True,
 ) -> DataFrame:
     """The ``n`` best lines of every group of ``by``, with ``rank`` per group.
 
     Counts are taken per ``counts_by`` (default ``by``: each group scores
     with its own counts); pass ``()`` to score every group with corpus-wide
-    counts. Null group values form their own group.
+    counts. Null group values form their own group; pass
+    ``null_groups=False`` when the group columns are never null.
     """
     by = list(by)
     counts_by = list(by if counts_by is None else counts_by)
     order_ids = list(order_ids or ids)
     keep = list(dict.fromkeys([*ids, *order_ids, *by, *counts_by]))
     counts = count_tokens(lines, counts_by, col)
-    scores = line_scores(lines, counts, keep, counts_by, col)
+    scores = line_scores(lines, counts, keep, counts_by, col, null_groups=null_groups)
     best = top_n_per_group(scores, by, n, _order(order_ids))
     return _with_text(best, lines, ids, text_cols or [col], bounded=False)
 
