@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salience.plans.workspace import checkpointed
+
 # Up to this N a global top-N is taken with an in-memory top-k per task.
 TOP_N_IN_MEMORY = 10_000
 # Up to this N a per-group top-N uses a window with a partial group limit.
@@ -53,7 +55,7 @@ def positions(
     ordered = (
         df.repartitionByRange(_partitions(df), *keys)
         .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
+        .transform(checkpointed)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
     )

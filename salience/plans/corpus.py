@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salience.operators.counting import count_tokens, word_count
 from salience.plans.summarize import summarize_per_group, summarize_with_counts
-from salience.plans.workspace import fresh_dir
+from salience.plans.workspace import checkpointed, fresh_dir
 from salience.sinks.text_files import write_summary, write_word_counts
 from salience.sources.corpus import is_data_file, read_corpus_lines
 from salience.sources.count_files import load_count_lines
@@ -108,12 +108,12 @@ def text_summarizer_job(
     the count output and the summary both come from that copy. Both outputs
     go to fresh folders and writing into an existing one is an error.
     """
-    lines = _folder_lines(spark, tables_dir, folder).select(*LINE_IDS, "name", "sentence").checkpoint()
+    lines = _folder_lines(spark, tables_dir, folder).select(*LINE_IDS, "name", "sentence").transform(checkpointed)
     counts = word_count(lines)
     base = fresh_dir(spark, "text-summarizer")
     write_word_counts(counts, f"{base}/counts")
     summary = summarize_with_counts(lines, counts, LINE_IDS, n, order_ids=NAME_ORDER, text_cols=["sentence"])
-    summary = summary.select("name", "line_no", "score", "sentence", "rank").checkpoint()
+    summary = summary.select("name", "line_no", "score", "sentence", "rank").transform(checkpointed)
     write_summary(summary, f"{base}/summary")
     return summary
 
@@ -136,6 +136,6 @@ def sentence_scorer_job(
     counts = load_count_lines(count_lines.filter(F.col("path") == chosen), "stop").select("word", "cnt")
     lines = _folder_lines(spark, tables_dir, folder)
     summary = summarize_with_counts(lines, counts, LINE_IDS, n, order_ids=NAME_ORDER, text_cols=["sentence"])
-    summary = summary.select("name", "line_no", "score", "sentence", "rank").checkpoint()
+    summary = summary.select("name", "line_no", "score", "sentence", "rank").transform(checkpointed)
     write_summary(summary, fresh_dir(spark, "sentence-scorer"))
     return summary
