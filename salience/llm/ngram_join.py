@@ -43,6 +43,8 @@ WORDS = 5
 SHARE, PART = 75, 100
 # Rows of a tile; its overlap table takes 4 MB.
 TILE = 1024
+# Documents whose n-grams are packed together.
+BATCH = 4096
 # Columns multiplied at a time; they take 8 MB in a full tile.
 COLUMNS = 2048
 # A little over PART / SHARE, so that sizes of linked sets are never two steps apart.
@@ -61,7 +63,7 @@ class _WordHashes(dict):
 
 
 def shingles(text: str | None, hashes: dict) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's n-grams of words."""
+    """Sorted distinct 48-bit hashes of the text's n-grams of words."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
     if not words:
         return np.empty(0, np.uint64)
@@ -71,7 +73,18 @@ def shingles(text: str | None, hashes: dict) -> np.ndarray:
     for k in range(size):
         out = (out ^ codes[k : len(codes) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
-    return np.unique(out)
+    return np.unique(out >> np.uint64(16))
+
+
+def _packed(grams: np.ndarray) -> bytes:
+    """48-bit numbers in six bytes each."""
+    return np.ascontiguousarray(grams).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(data: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = data.reshape(-1, 6)
+    return out.view(np.uint64).ravel()
 
 
 def _least_overlap(n):
@@ -88,12 +101,13 @@ def _incidence(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     document if it is one (else -1).
     """
     hashes = _WordHashes()
-    for k, batch in enumerate(batches):
+    parts = (batch[low : low + BATCH] for batch in batches for low in range(0, len(batch), BATCH))
+    for k, batch in enumerate(parts):
         key = (TaskContext.get().partitionId() << 32) + k
         sets = [shingles(t.as_py(), hashes) for t in batch["text"]]
         sizes = np.array([len(s) for s in sets], np.int32)
         grams = np.concatenate([*sets, np.empty(0, np.uint64)])
-        docs = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+        docs = np.repeat(np.arange(len(sets), dtype=np.int16), sizes)
         order = np.argsort(grams, kind="stable")
         grams, docs = grams[order], docs[order]
         starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
@@ -101,7 +115,7 @@ def _incidence(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         shared = np.repeat(counts > 1, counts)
         rows = {
             "block": [key % n_blocks], "batch": [key], "ids": [batch["doc_id"].cast(pa.int64()).to_pylist()],
-            "sizes": [sizes.tobytes()], "grams": [grams[shared].tobytes()], "docs": [docs[shared].tobytes()],
+            "sizes": [sizes.tobytes()], "grams": [_packed(grams[shared])], "docs": [docs[shared].tobytes()],
             "held": [b""],
         }
         first, counts = grams[starts], counts.astype(np.int32)
@@ -112,8 +126,8 @@ def _incidence(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             own = by_block[ends[b] : ends[b + 1]]
             if len(own):
                 for name, value in (
-                    ("block", b), ("batch", key), ("ids", None), ("sizes", None), ("grams", first[own].tobytes()),
-                    ("docs", np.where(counts[own] > 1, -1, docs[starts[own]]).astype(np.int32).tobytes()),
+                    ("block", b), ("batch", key), ("ids", None), ("sizes", None), ("grams", _packed(first[own])),
+                    ("docs", np.where(counts[own] > 1, -1, docs[starts[own]]).astype(np.int16).tobytes()),
                     ("held", counts[own].tobytes()),
                 ):
                     rows[name].append(value)
@@ -127,8 +141,13 @@ _PACKED = pa.schema(
 _PACKED_SQL = "block int, batch bigint, ids array<bigint>, sizes binary, grams binary, docs binary, held binary"
 
 
-def _read(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
+_KINDS = {"sizes": np.int32, "docs": np.int16, "held": np.int32}
+
+
+def _read(table: pa.Table, name: str) -> list[np.ndarray]:
+    if name == "grams":
+        return [_unpacked(np.frombuffer(x.as_buffer(), np.uint8)) for x in table[name]]
+    return [np.frombuffer(x.as_buffer(), _KINDS[name]) for x in table[name]]
 
 
 def _shared_columns(block: pa.Table) -> pa.Table:
@@ -136,12 +155,12 @@ def _shared_columns(block: pa.Table) -> pa.Table:
     heads, asked = block.filter(block["ids"].is_valid()), block.filter(block["ids"].is_null())
     if not len(asked):
         return block
-    grams, docs, held = _read(asked, "grams", np.uint64), _read(asked, "docs", np.int32), _read(asked, "held", np.int32)
+    grams, docs, held = _read(asked, "grams"), _read(asked, "docs"), _read(asked, "held")
     _, inverse = np.unique(np.concatenate(grams), return_inverse=True)
     total = np.bincount(inverse, np.concatenate(held))[inverse].astype(np.int32)
     total = np.split(total, np.cumsum([len(g) for g in grams])[:-1])
     found = {
-        "grams": [g[n > 1].tobytes() for g, n in zip(grams, total)],
+        "grams": [_packed(g[n > 1]) for g, n in zip(grams, total)],
         "docs": [d[n > 1].tobytes() for d, n in zip(docs, total)],
         "held": [n[n > 1].tobytes() for n in total],
     }
@@ -156,14 +175,14 @@ def _rows(batch: pa.Table) -> pa.Table:
     The n-grams that the fewest documents hold come first.
     """
     head, rest = batch.filter(batch["ids"].is_valid()), batch.filter(batch["ids"].is_null())
-    ids, sizes = head["ids"][0].as_py(), _read(head, "sizes", np.int32)[0]
+    ids, sizes = head["ids"][0].as_py(), _read(head, "sizes")[0]
     none = np.empty(0, np.int32)
-    grams = np.concatenate([none.astype(np.uint64), *_read(rest, "grams", np.uint64)])
-    docs = np.concatenate([none, *_read(rest, "docs", np.int32)])
-    held = np.concatenate([none, *_read(rest, "held", np.int32)])
+    grams = np.concatenate([none.astype(np.uint64), *_read(rest, "grams")])
+    docs = np.concatenate([none, *_read(rest, "docs")]).astype(np.int32)
+    held = np.concatenate([none, *_read(rest, "held")])
     several = np.flatnonzero(docs < 0)
     several = several[np.argsort(grams[several])]
-    own_grams, own_docs = _read(head, "grams", np.uint64)[0], _read(head, "docs", np.int32)[0]
+    own_grams, own_docs = _read(head, "grams")[0], _read(head, "docs")[0]
     own_held = held[several[np.searchsorted(grams[several], own_grams)]] if len(own_grams) else none
     single = docs >= 0
     grams, docs, held = (
