@@ -5,18 +5,11 @@ byte-equal word (0 when there is none); repeats add and blank lines score 0.
 
 The lookup is an equi-join of token rows with the count table on the word.
 Spark broadcasts the count table when its measured size allows, and falls
-back to a shuffle join for a vocabulary too large to broadcast. In a shuffle
-join every occurrence of a very frequent word (``the`` alone is a few
-percent of all tokens, and one word may be far more) lands in one reducer
-partition; adaptive execution's skew-join handling splits such a partition
-into several tasks by map output, which is exact and costs nothing when the
-table is broadcast. That is the default.
-
-For clusters running without adaptive execution, ``hot_keys > 0`` salts
-explicitly: the most frequent keys of the count table (a table of bounded
-size) are matched first by a broadcast join, and their token rows travel to
-the shuffle join under spread-out keys that can never match a word (they
-contain a space, which no word does).
+back to a shuffle join for a vocabulary too large to broadcast. There, every
+occurrence of a very frequent word lands in one partition, which adaptive
+execution splits into several tasks. It can do so only if both sides are
+shuffled for the join itself, so the join also compares a hash of the word,
+which the aggregation behind a fresh count table was not partitioned on.
 """
 
 from __future__ import annotations
@@ -32,10 +25,6 @@ from salience.functions.text import (
     raw_tokens,
 )
 
-# Most frequent (group, word) keys matched by a broadcast join when salting
-# explicitly; 0 leaves skew to adaptive execution.
-HOT_KEYS = 0
-
 
 def split_words(lines: DataFrame, keep: Sequence[str], col: str = "sentence") -> DataFrame:
     """One row per raw scoring token: ``(*keep, pos, token)``, ``pos`` from 0.
@@ -51,7 +40,6 @@ def lookup_word_counts(
     counts: DataFrame,
     token_col: str = "token",
     by: Sequence[str] = (),
-    hot_keys: int = HOT_KEYS,
     null_groups: bool = True,
 ) -> DataFrame:
     """Attach ``cnt`` to every token row: the count of the byte-equal word
@@ -67,40 +55,16 @@ def lookup_word_counts(
     def same(left, right):
         return left.eqNullSafe(right) if null_groups else left == right
 
-    spread = list(tokens.columns)
     table = counts.select(
         *[F.col(b).alias(f"_cb_{b}") for b in by],
         F.col("word").alias("_cw"),
+        F.xxhash64("word").alias("_ch"),
         F.col("cnt").cast("bigint").alias("_cc"),
     )
-    if hot_keys <= 0:
-        cond = [tokens[token_col] == table["_cw"]] + [same(tokens[b], table[f"_cb_{b}"]) for b in by]
-        joined = tokens.join(table, cond, "left")
-        return joined.withColumn("cnt", F.coalesce("_cc", F.lit(0)).cast("bigint")).drop(
-            "_cc", "_cw", *[f"_cb_{b}" for b in by]
-        )
-    hot = table.orderBy(F.desc("_cc")).limit(hot_keys).select(
-        *[F.col(f"_cb_{b}").alias(f"_hb_{b}") for b in by],
-        F.col("_cw").alias("_hw"),
-        F.col("_cc").alias("_hc"),
-    )
-    hot_cond = [tokens[token_col] == hot["_hw"]] + [same(tokens[b], hot[f"_hb_{b}"]) for b in by]
-    # The hot table holds at most hot_keys rows, so broadcasting it is safe.
-    marked = tokens.join(F.broadcast(hot), hot_cond, "left").drop(
-        "_hw", *[f"_hb_{b}" for b in by]
-    )
-    salts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Hot tokens and missing tokens get a spread-out key that matches nothing.
-    marked = marked.withColumn(
-        "_key",
-        F.when(F.col("_hc").isNull() & F.col(token_col).isNotNull(), F.col(token_col)).otherwise(
-            F.concat(F.lit(" "), F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("string"))
-        ),
-    )
-    cond = [marked["_key"] == table["_cw"]] + [same(marked[b], table[f"_cb_{b}"]) for b in by]
-    joined = marked.join(table, cond, "left")
-    return joined.withColumn("cnt", F.coalesce("_hc", "_cc", F.lit(0)).cast("bigint")).drop(
-        "_key", "_hc", "_cc", "_cw", *[f"_cb_{b}" for b in by]
+    cond = [tokens[token_col] == table["_cw"], F.xxhash64(tokens[token_col]) == table["_ch"]]
+    cond += [same(tokens[b], table[f"_cb_{b}"]) for b in by]
+    return tokens.join(table, cond, "left").withColumn("cnt", F.coalesce("_cc", F.lit(0)).cast("bigint")).drop(
+        "_cc", "_cw", "_ch", *[f"_cb_{b}" for b in by]
     )
 
 

@@ -64,7 +64,7 @@ def folder_summaries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 
 
 def _parse_count_output(df: DataFrame) -> DataFrame:
-    parts = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1), F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2)
+    parts = F.substring_index("value", "\t", 1), F.substring_index("value", "\t", -1)
     return df.select(*[c for c in df.columns if c != "value"], parts[0].alias("word"), parts[1].cast("bigint").alias("cnt"))
 
 
@@ -78,7 +78,7 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = count_tokens(read_corpus_lines(spark, tables_dir), ["folder"])
     out = fresh_dir(spark, "word-count-job")
     write_word_counts(counts, out, by=["folder"])
-    return _parse_count_output(spark.read.text(out)).select("folder", "word", "cnt")
+    return _parse_count_output(spark.read.schema("value string, folder string").text(out)).select("folder", "word", "cnt")
 
 
 def _largest_folder(spark: SparkSession, tables_dir: str) -> F.Column:

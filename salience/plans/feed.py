@@ -198,7 +198,8 @@ def quarantine_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "line_feed", ["msg_id", "sentence", "doc_ref", "received_at"])
     out = fresh_dir(spark, "feed-quarantine")
     invalid_messages(raw).write.mode("errorifexists").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).select("msg_id", "reason", "received_at")
+    schema = "msg_id bigint, received_at timestamp, reason string"
+    return spark.read.schema(schema).parquet(out).select("msg_id", "reason", "received_at")
 
 
 def summary_from_sampled_counts(

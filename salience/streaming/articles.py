@@ -51,13 +51,15 @@ DEFAULT_BUCKETS = 64
 def read_revision_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet revision files of ``folder`` (those matching ``file_glob``) as a stream."""
+    """The Parquet revision files of ``folder`` as a stream.
+
+    With ``file_glob``, only the files and folders of part files in it that match.
+    """
     reader = spark.readStream.schema(REVISION_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A glob in the path matches single files and folders of part files alike.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 def _body_counts(rows: DataFrame, sign: int) -> DataFrame:

@@ -100,13 +100,15 @@ def utc_hour_start(ts: str = "emitted_at") -> F.Column:
 def read_feed_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet feed files of ``folder`` (those matching ``file_glob``) as a stream."""
+    """The Parquet feed files of ``folder`` as a stream.
+
+    With ``file_glob``, only the files and folders of part files in it that match.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A glob in the path matches single files and folders of part files alike.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -220,7 +222,8 @@ def hourly_word_counts(
     allowed = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_messages(batch, batch_id, seen_dir).withColumn("window_start", utc_hour_start())
+        messages = new_messages(batch, batch_id, seen_dir)
+        fresh = messages.withColumn("window_start", utc_hour_start())
         closes = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + allowed
         late = fresh.filter(F.col("received_at") >= closes)
         state.append_batch(
@@ -240,7 +243,7 @@ def hourly_word_counts(
             closed_dir,
         )
         state.write_version(merged.filter(~is_closed), open_dir, batch_id)
-        fresh.unpersist()
+        messages.unpersist()
 
     run_available(read_feed_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
     closed = state.read_log(spark, closed_dir, StructType([*HOUR_COUNT_SCHEMA.fields, StructField("batch", LongType())]))

@@ -15,6 +15,8 @@ from salience.plans.summarize import summarize, summarize_per_group, summarize_w
 from salience.sinks.text_files import write_summary, write_word_counts
 from salience.sources.count_files import read_word_counts
 from salience.sources.text_files import read_lines_in_order, read_sentences
+from salience.plans.corpus import _parse_count_output
+from salience.plans.runs import valid_n
 
 SAMPLE = "apple banana banana a\nbanana b\npanther c\nbanana d"
 IDS = ["doc_id", "line_no"]
@@ -209,3 +211,13 @@ def test_summarize_with_counts_keeps_text(spark):
     out = summarize_with_counts(lines, counts_df(spark, [("apple", 5)]), IDS, 2).orderBy("rank").collect()
     assert [(r.sentence, r.score) for r in out] == [("apple apple", 10), ("apple pie", 5)]
     assert F is not None
+
+
+def test_run_length_takes_digits_only(spark):
+    rows = spark.createDataFrame([("10",), ("10\n",), ("-1",), ("1e3",)], "n_arg string")
+    assert [r.ok for r in rows.select(valid_n().alias("ok")).collect()] == [True, False, True, False]
+
+
+def test_count_output_keeps_a_word_with_a_next_line_character(spark):
+    rows = spark.createDataFrame([("a\u0085b\t3",)], "value string")
+    assert [tuple(r) for r in _parse_count_output(rows).collect()] == [("a\u0085b", 3)]

@@ -5,6 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from salience.operators.counting import word_count
+from salience.operators.scoring import line_scores
 from salience.plans import documents, feed
 
 
@@ -40,3 +44,27 @@ def test_feed_dedupe_aggregates_partially(spark, sf001):
     plan = plan_of(feed.feed_word_counts(spark, sf001))
     assert "partial_min_by" in plan or "partial_" in plan
     assert "EvalPython" not in plan
+
+
+def test_scoring_with_own_counts_splits_a_hot_word(spark):
+    """Both join sides are shuffled for the join, as splitting a skewed partition needs."""
+    lines = spark.range(0, 20_000, 1, 8).select(F.col("id"), F.lit("the the the the the the a").alias("sentence"))
+    lines = lines.withColumn("sentence", F.concat_ws(" ", "sentence", F.col("id").cast("string")))
+    settings = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        scores = line_scores(lines, word_count(lines), ["id"])
+        assert scores.filter("score > 0").count() == 20_000
+        scores.collect()
+        assert "skew=true" in scores._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

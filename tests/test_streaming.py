@@ -8,6 +8,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from salience.plans import streams
+from salience.plans.feed import quarantine_line_feed
 from salience.streaming import articles, feed
 from salience.streaming.articles import REVISION_SCHEMA
 from salience.streaming.feed import FEED_SCHEMA
@@ -97,3 +99,18 @@ def test_article_snapshot_and_counts(spark, scratch):
     assert [(r.article_id, r.rev_id) for r in current.collect()] == [(10, 3)]
     assert {r.word: r.cnt for r in counts.collect()} == {"a": 2}
     assert F is not None
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, scratch):
+    """A folder of part files gives the rows of the single file."""
+    spark.read.parquet(os.path.join(sf001, "line_feed.parquet")).repartition(3).write.parquet(
+        os.path.join(scratch, "line_feed.parquet")
+    )
+    one, many = (streams.ingest_line_feed(spark, d) for d in (sf001, scratch))
+    assert one.count() == many.count() > 0
+    assert one.exceptAll(many).isEmpty()
+
+
+def test_quarantine_of_a_clean_feed_is_empty(spark, scratch):
+    write_file(spark, [msg(1, "the cat sat")], FEED_SCHEMA, scratch, "line_feed.parquet")
+    assert quarantine_line_feed(spark, scratch).collect() == []
