@@ -5,9 +5,10 @@ decides where a chunk of lines ends. Boundaries depend on nearby lines only,
 so a passage is cut in the same way wherever it was pasted. A long line is a
 passage by itself: it ends the chunk before it and makes a chunk of its own.
 
-Chunks of at least 50 words that occur more than once are removed everywhere
-but at their first place. They are matched by hash, and are removed only if
-all chunks of that hash are the same text, compared byte by byte.
+A chunk repeats when it stands at an earlier place too. Chunks are matched by
+hash, and count as repeats only if all chunks of that hash are the same text,
+compared byte by byte. Neighbouring repeats make up a passage, which is cut
+out if it has at least 50 words; every chunk stays at its first place.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A passage has at least this many words; shorter repeated chunks stay.
+# A passage has at least this many words; shorter repeats stay.
 PASSAGE_WORDS = 50
 # One line end in so many closes a chunk.
 LINES = 3
@@ -33,7 +34,8 @@ def line_chunks(text: str) -> Column:
     """Array of the chunks of a text column; joined by LF they give the text."""
 
     def mark(line: Column) -> Column:
-        long = F.regexp_count(line, F.lit(WORD)) >= PASSAGE_WORDS
+        # So many words take at least twice the bytes; most lines are shorter and need no counting.
+        long = (F.octet_length(line) >= 2 * PASSAGE_WORDS - 1) & (F.regexp_count(line, F.lit(WORD)) >= PASSAGE_WORDS)
         return F.struct(line.alias("line"), F.xxhash64(line).alias("hash"), long.alias("long"))
 
     def ends(lines: Column) -> Column:
@@ -57,42 +59,51 @@ def line_chunks(text: str) -> Column:
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text_col``, and ``removed_passages``.
 
-    A passage stays in the document with the smallest id that holds it, at its
-    first place there (a null id comes first). Every row is returned, with all
-    its columns: a text without repeats is unchanged, a null one stays null,
-    and one made of repeats only becomes empty. Rows that are equal in id and
-    text count as one document. A column ``removed_passages`` that ``docs``
-    has already is replaced.
+    A repeat stays in the document with the smallest id that holds it, at its
+    first place there (a null id comes first). ``removed_passages`` counts the
+    passages cut out. Every row is returned, with all its columns: a text
+    without repeats is unchanged, a null one stays null, and one made of
+    repeats only becomes empty. Rows that are equal in id and text count as one
+    document. A column ``removed_passages`` that ``docs`` has already is
+    replaced.
     """
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"),
     )
-    passages = (
+    chunks = (
         rows.filter("text is not null")
-        .select("id", "text_hash", F.posexplode_outer(line_chunks("text")).alias("place", "chunk"))
-        .filter(F.regexp_count("chunk", F.lit(WORD)) >= PASSAGE_WORDS)
+        .select("id", "text_hash", F.posexplode(line_chunks("text")).alias("place", "chunk"))
         .withColumn("hash", F.xxhash64("chunk"))
     )
     place = F.struct("id", "text_hash", "place")
     repeated = (
-        passages.groupBy("hash")
+        chunks.groupBy("hash")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
         .filter("first <> last and low = high")
-        .select("hash", "first", F.hash("hash").alias("key"))
+        .select("hash", "first", F.regexp_count("low", F.lit(WORD)).alias("words"), F.hash("hash").alias("key"))
     )
-    # The second key gives both sides an exchange, so a very common passage can be split.
-    removed = (
-        passages.select("id", "text_hash", "place", "hash", F.hash("hash").alias("key"))
+    # The second key gives both sides an exchange, so a very common chunk can be split.
+    repeats = (
+        chunks.select("id", "text_hash", "place", "hash", F.hash("hash").alias("key"))
         .join(repeated, ["key", "hash"]).filter(place != F.col("first"))
+        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("place", "words"))).alias("repeats"))
+    )
+    # Places that follow each other are as far from their rank, which tells the passages of a document apart.
+    removed = (
+        repeats.select("id", "text_hash", F.posexplode("repeats").alias("rank", "at"))
+        .groupBy("id", "text_hash", (F.col("at.place") - F.col("rank")).alias("passage"))
+        .agg(F.min("at.place").alias("start"), F.max("at.place").alias("end"), F.sum("at.words").alias("words"))
+        .filter(F.col("words") >= PASSAGE_WORDS)
         .groupBy(F.col("id").alias("from_id"), F.col("text_hash").alias("from_hash"))
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("passages"))
     )
     same = F.col("id").eqNullSafe(F.col("from_id")) & (F.col("text_hash") == F.col("from_hash"))
     joined = rows.join(removed, same, "left")
-    left = F.filter(line_chunks("text"), lambda _, k: ~F.array_contains("places", k))
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    inside = lambda k: F.exists("passages", lambda p: k.between(p["start"], p["end"]))
+    left = F.filter(line_chunks("text"), lambda _, k: ~inside(k))
+    text = F.when(F.col("passages").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return joined.select(
         *[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_passages"],
-        F.coalesce(F.size("places"), F.lit(0)).alias("removed_passages"),
+        F.coalesce(F.size("passages"), F.lit(0)).alias("removed_passages"),
     )

@@ -64,6 +64,17 @@ def test_repeated_passages_stay_once(docs, none):
     assert got[3].hash == "h" and drop_repeated_passages(none).count() == 0
 
 
+def test_passages_of_short_lines_are_cut_out(spark):
+    lines = [" ".join(f"p{k}x{w}" for w in range(12)) for k in range(30)]
+    short = lines[0].replace("x", "y")  # repeats, but has too few words
+    rows = [(1, "\n".join([short, *lines])), (2, "\n".join(["own start", *lines, "own end"])), (None, short), (3, short)]
+    got = {r.doc_id: r for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[3].text == got[None].text == short
+    # Only lines next to the passage's edges may be left, where a chunk reaches into other text.
+    assert got[2].removed_passages == 1 and got[2].text.startswith("own start\n") and got[2].text.endswith("\nown end")
+    assert sum(line in got[2].text for line in lines) < 12
+
+
 def near_components(texts: dict) -> list[tuple]:
     sets = {}
     for i, t in texts.items():
