@@ -114,7 +114,7 @@ def text_summarizer_job(
     write_word_counts(counts, f"{base}/counts")
     summary = summarize_with_counts(lines, counts, LINE_IDS, n, order_ids=NAME_ORDER, text_cols=["sentence"])
     summary = summary.select("name", "line_no", "score", "sentence", "rank").transform(checkpointed)
-    write_summary(summary, f"{base}/summary")
+    write_summary(summary, f"{base}/summary", single_file=n >= 0)
     return summary
 
 
@@ -137,5 +137,5 @@ def sentence_scorer_job(
     lines = _folder_lines(spark, tables_dir, folder)
     summary = summarize_with_counts(lines, counts, LINE_IDS, n, order_ids=NAME_ORDER, text_cols=["sentence"])
     summary = summary.select("name", "line_no", "score", "sentence", "rank").transform(checkpointed)
-    write_summary(summary, fresh_dir(spark, "sentence-scorer"))
+    write_summary(summary, fresh_dir(spark, "sentence-scorer"), single_file=n >= 0)
     return summary

@@ -227,7 +227,7 @@ def documents_write_word_counts_file(spark: SparkSession, tables_dir: str) -> Da
 def documents_write_summary_file(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Write the ten best lines as one ``score<TAB>sentence`` file, and read it back."""
     out = fresh_dir(spark, "summary")
-    write_summary(documents_summarize(spark, tables_dir, n), out)
+    write_summary(documents_summarize(spark, tables_dir, n), out, single_file=n >= 0)
     back = read_lines_in_order(spark, out)
     return back.select((F.col("line_no") + 1).cast("int").alias("rank"), "line")
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from salience.functions.text import counted_words
 from salience.operators.counting import count_tokens, word_count
-from salience.operators.ranking import positions, top_n, top_n_per_group
+from salience.operators.ranking import positions, top_n_per_group
 from salience.operators.scoring import line_scores, lookup_word_counts
-from salience.operators.sketches import frequent_items
 from salience.plans.summarize import summarize, summarize_per_group, summarize_with_counts
 from salience.plans.workspace import fresh_dir
 from salience.sources.feed import distinct_messages, feed_lines
@@ -122,18 +121,18 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def approx_top_words(
-    spark: SparkSession, tables_dir: str, k: int = 20, capacity: int = 20_000
+    spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 100_000
 ) -> DataFrame:
-    """The K most frequent feed words from a one-pass Misra-Gries summary.
+    """The K most frequent feed words from one pass with bounded memory.
 
-    With ``capacity`` counters per task, every estimate is within
-    T/(capacity+1) of the exact count for T word occurrences.
+    Spark's frequent-items sketch follows up to ``tracked`` words at a time.
+    For T word occurrences its estimates are off by less than
+    3.5 T / ``tracked``, and are exact while there are fewer distinct words.
     """
     lines = feed_lines(spark, tables_dir, ["sentence"])
     words = lines.select(F.explode(counted_words("sentence")).alias("word"))
-    est = frequent_items(words, "word", capacity)
-    top = top_n(est, k, [F.desc("est"), F.asc("item")])
-    return top.select(F.col("item").alias("word"), F.col("est").cast("double").alias("est_cnt"))
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("word", "est_cnt")).withColumn("est_cnt", F.col("est_cnt").cast("double"))
 
 
 def missed_token_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,9 @@ files are read by many tasks and never funnelled through one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salience.operators.ranking import positions
-
 
 def read_text_rows(spark: SparkSession, path: str) -> DataFrame:
     """``(file, block_start, scan_row, value)``; scan_row orders lines in a split."""
@@ -25,22 +23,34 @@ def read_text_rows(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 0 in each split, and ``before``: the lines of all earlier splits.
+
+    The scan ids of a split follow each other, so a line's number is its
+    distance from the first one, and no line has to be sorted.
+    """
+    splits = rows.groupBy("file", "block_start").agg(
+        F.min("scan_row").alias("first_row"), F.count(F.lit(1)).alias("n")
+    )
+    # One row per split of the input, not per line.
+    earlier = Window.orderBy("file", "block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return rows.join(splits, ["file", "block_start"]).withColumn("line_no", F.col("scan_row") - F.col("first_row"))
+
+
 def read_sentences(spark: SparkSession, path: str) -> DataFrame:
     """``(file, block_start, line_no, sentence)``: one row per line, blank lines kept.
 
     ``line_no`` counts from 0 within each split of a file; sorting by
     ``(file, block_start, line_no)`` always gives file order.
     """
-    rows = read_text_rows(spark, path)
-    numbered = positions(rows, ["scan_row"], by=["file", "block_start"], name="line_no")
-    return numbered.select(
-        "file", "block_start", F.col("line_no").cast("int").alias("line_no"),
-        F.col("value").alias("sentence"),
+    return _numbered(read_text_rows(spark, path)).select(
+        "file", "block_start", F.col("line_no").cast("int").alias("line_no"), F.col("value").alias("sentence")
     )
 
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` over the concatenation of the files in name order."""
-    rows = read_text_rows(spark, path)
-    numbered = positions(rows, ["file", "block_start", "scan_row"], name="line_no")
-    return numbered.select(F.col("line_no").cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    return _numbered(read_text_rows(spark, path)).select(
+        (F.col("before") + F.col("line_no")).alias("line_no"), F.col("value").alias("line")
+    )

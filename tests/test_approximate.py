@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salience.operators.ranking import positions, top_n_per_group
-from salience.operators.sketches import frequent_items
 from salience.plans import documents, feed, pages
 from salience.plans.pages import html_text, page_lines
 
@@ -26,26 +26,16 @@ def test_distinct_words_within_five_percent(spark, odd):
             assert abs(est[collection] - n) <= 0.05 * n
 
 
-def test_top_words_within_bound(spark, sf001):
+@pytest.mark.parametrize("tracked, error", [(100_000, 1 / 10_000), (256, 3.5 / 256)])
+def test_top_words_within_bound(spark, sf001, tracked, error):
     exact = exact_feed_counts(spark, sf001)
     total = sum(exact.values())
-    got = {r.word: r.est_cnt for r in feed.approx_top_words(spark, sf001, k=20, capacity=50).collect()}
+    got = {r.word: r.est_cnt for r in feed.approx_top_words(spark, sf001, k=20, tracked=tracked).collect()}
     kth = sorted(exact.values(), reverse=True)[19]
     assert len(got) == 20
     for word, est in got.items():
-        assert exact[word] >= kth - total / 10_000 - total / 51
-        assert abs(est - exact[word]) <= total / 51
-
-
-def test_misra_gries_error_bound(spark):
-    # Made-up skewed item stream: item i occurs 200 // (i + 1) times.
-    items = [f"w{i}" for i in range(60) for _ in range(200 // (i + 1))]
-    df = spark.createDataFrame([(w,) for w in items], "w string").repartition(4)
-    est = {r.item: r.est for r in frequent_items(df, "w", capacity=10).collect()}
-    exact = {w: items.count(w) for w in set(items)}
-    bound = len(items) / 11
-    for w, n in exact.items():
-        assert n - bound <= est.get(w, 0) <= n
+        assert exact[word] >= kth - 2 * error * total
+        assert abs(est - exact[word]) <= error * total
 
 
 def test_score_quantiles_rank_error(spark, sf001):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
 from salience.operators.counting import word_count
 from salience.operators.scoring import line_scores
-from salience.plans import documents, feed
+from salience.plans import conversations, documents, feed
 
 
 def plan_of(df) -> str:
@@ -68,3 +69,9 @@ def test_scoring_with_own_counts_splits_a_hot_word(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_conversation_tokens_do_not_carry_their_line(spark, sf001):
+    plan = plan_of(conversations.conversation_summaries(spark, sf001))
+    carried = re.findall(r", \[([^\[\]]*)\], true, \[token", plan)
+    assert carried and not any("sentence" in columns for columns in carried)
