@@ -1,14 +1,12 @@
-"""Removing passages that repeat across a corpus, by content-defined line chunks.
+"""Removing passages that repeat across a corpus, line by line.
 
-Lines are hashed, and a rolling hash over every two neighbouring line hashes
-decides where a chunk of lines ends. Boundaries depend on nearby lines only,
-so a passage is cut in the same way wherever it was pasted. A long line is a
-passage by itself: it ends the chunk before it and makes a chunk of its own.
+A passage is a run of whole lines with at least 50 words. Every text is read
+in windows: from each line on, and up to each line, the shortest run of lines
+with that many words. Any longer passage is made up of such windows, so it
+repeats exactly where all of them do, whatever text surrounds it.
 
-A chunk repeats when it stands at an earlier place too. Chunks are matched by
-hash, and count as repeats only if all chunks of that hash are the same text,
-compared byte by byte. Neighbouring repeats make up a passage, which is cut
-out if it has at least 50 words; every chunk stays at its first place.
+Windows are matched by 128 bits of their SHA-256 digests. One that stands at
+an earlier place too is cut out; each stays at its first place.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from pyspark.sql import functions as F
 
 # A passage has at least this many words; shorter repeats stay.
 PASSAGE_WORDS = 50
-# One line end in so many closes a chunk.
-LINES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -30,30 +26,48 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def line_chunks(text: str) -> Column:
-    """Array of the chunks of a text column; joined by LF they give the text."""
+def line_windows(text: str) -> Column:
+    """Array of the windows of a text column: first line, last line and digest."""
+    lines = F.split(F.col(text), "\n", -1)
+    # The line of every word. A line never needs more words than a passage has.
+    words = F.flatten(F.transform(lines, lambda line, k: F.array_repeat(k, F.least(F.regexp_count(line, F.lit(WORD)), F.lit(PASSAGE_WORDS)))))
 
-    def mark(line: Column) -> Column:
-        # So many words take at least twice the bytes; most lines are shorter and need no counting.
-        long = (F.octet_length(line) >= 2 * PASSAGE_WORDS - 1) & (F.regexp_count(line, F.lit(WORD)) >= PASSAGE_WORDS)
-        return F.struct(line.alias("line"), F.xxhash64(line).alias("hash"), long.alias("long"))
+    def spans(at: Column) -> Column:
+        line = lambda k: F.get(at, k)
+        last = lambda k: k + (PASSAGE_WORDS - 1)
+        edge = lambda k: (line(k - 1) < line(k)) | (line(last(k)) < line(last(k) + 1)) | (k == 0) | (last(k) == F.size(at) - 1)
+        begins = F.filter(F.sequence(F.lit(0), F.greatest(F.size(at) - PASSAGE_WORDS, F.lit(0))), edge)
+        found = F.transform(begins, lambda k: F.struct(line(k).alias("start"), line(last(k)).alias("end")))
+        return F.when(F.size(at) >= PASSAGE_WORDS, F.array_distinct(found))
 
-    def ends(lines: Column) -> Column:
-        at = lambda k: F.get(lines, k)
-        closes = lambda n: (
-            (n == F.size(lines)) | at(n - 1)["long"] | at(n)["long"]
-            | (F.pmod(F.xxhash64(at(n - 2)["hash"], at(n - 1)["hash"]), F.lit(LINES)) == 0)
-        )
-        return F.filter(F.sequence(F.lit(1), F.size(lines)), closes)
-
-    def cut(lines: Column, ends: Column) -> Column:
-        start = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(0))
+    def digested(digests: Column) -> Column:
+        digest = lambda s: F.sha2(F.array_join(F.slice(digests, s["start"] + 1, s["end"] - s["start"] + 1), ""), 256)
         return F.transform(
-            ends, lambda end, k: F.array_join(F.slice(lines, start(k) + 1, end - start(k))["line"], "\n")
+            _let(words, spans),
+            lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.unhex(F.substring(digest(s), 1, 32)).alias("digest")),
         )
 
-    marked = F.transform(F.split(F.col(text), "\n", -1), mark)
-    return _let(marked, lambda lines: _let(ends(lines), lambda found: cut(lines, found)))
+    return _let(F.transform(lines, lambda line: F.sha2(line, 256)), digested)
+
+
+def _merged(windows: Column) -> Column:
+    """Passages made up of sorted windows that overlap or follow each other."""
+    # Windows in the order of their first lines are in the order of their last lines too.
+    apart = lambda k: F.coalesce(F.get(windows, k - 1)["end"] + 1 < F.get(windows, k)["start"], F.lit(True))
+    starts = F.filter(windows, lambda _, k: apart(k))["start"]
+    ends = F.filter(windows, lambda _, k: apart(k + 1))["end"]
+    return F.arrays_zip(starts.alias("start"), ends.alias("end"))
+
+
+def _without(text: Column, passages: Column) -> Column:
+    """The lines of ``text`` before, between and after the passages."""
+
+    def kept(lines: Column) -> Column:
+        low = lambda k: F.coalesce(F.get(passages, k - 1)["end"] + 1, F.lit(0))
+        high = lambda k: F.coalesce(F.get(passages, k)["start"], F.size(lines))
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(passages)), lambda k: F.slice(lines, low(k) + 1, high(k) - low(k))))
+
+    return F.array_join(_let(F.split(text, "\n", -1), kept), "\n")
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,38 +85,26 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"),
     )
-    chunks = (
-        rows.filter("text is not null")
-        .select("id", "text_hash", F.posexplode(line_chunks("text")).alias("place", "chunk"))
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
-    place = F.struct("id", "text_hash", "place")
+    windows = rows.filter("text is not null").select("id", "text_hash", F.inline(line_windows("text")))
+    place = lambda line: F.struct("id", "text_hash", line.alias("line"))
     repeated = (
-        chunks.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
-        .filter("first <> last and low = high")
-        .select("hash", "first", F.regexp_count("low", F.lit(WORD)).alias("words"), F.hash("hash").alias("key"))
-    )
-    # The second key gives both sides an exchange, so a very common chunk can be split.
-    repeats = (
-        chunks.select("id", "text_hash", "place", "hash", F.hash("hash").alias("key"))
-        .join(repeated, ["key", "hash"]).filter(place != F.col("first"))
-        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("place", "words"))).alias("repeats"))
+        windows.groupBy("digest")
+        .agg(F.min(place(F.col("start"))).alias("first"), F.max(place(F.col("start"))).alias("last"))
+        .filter("first <> last")
+        .select("digest", "first", F.hash("digest").alias("key"))
     )
-    # Places that follow each other are as far from their rank, which tells the passages of a document apart.
+    # The second key gives both sides an exchange, so a very common window can be split.
+    # A window that overlaps its own first place is part of what stays.
     removed = (
-        repeats.select("id", "text_hash", F.posexplode("repeats").alias("rank", "at"))
-        .groupBy("id", "text_hash", (F.col("at.place") - F.col("rank")).alias("passage"))
-        .agg(F.min("at.place").alias("start"), F.max("at.place").alias("end"), F.sum("at.words").alias("words"))
-        .filter(F.col("words") >= PASSAGE_WORDS)
+        windows.withColumn("key", F.hash("digest"))
+        .join(repeated, ["key", "digest"]).filter(place(2 * F.col("start") - F.col("end")) > F.col("first"))
         .groupBy(F.col("id").alias("from_id"), F.col("text_hash").alias("from_hash"))
-        .agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("windows"))
+        .select("from_id", "from_hash", _let(F.col("windows"), _merged).alias("passages"))
     )
     same = F.col("id").eqNullSafe(F.col("from_id")) & (F.col("text_hash") == F.col("from_hash"))
     joined = rows.join(removed, same, "left")
-    inside = lambda k: F.exists("passages", lambda p: k.between(p["start"], p["end"]))
-    left = F.filter(line_chunks("text"), lambda _, k: ~inside(k))
-    text = F.when(F.col("passages").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    text = F.when(F.col("passages").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("passages")))
     return joined.select(
         *[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_passages"],
         F.coalesce(F.size("passages"), F.lit(0)).alias("removed_passages"),

@@ -70,9 +70,18 @@ def test_passages_of_short_lines_are_cut_out(spark):
     rows = [(1, "\n".join([short, *lines])), (2, "\n".join(["own start", *lines, "own end"])), (None, short), (3, short)]
     got = {r.doc_id: r for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert got[1].text == rows[0][1] and got[3].text == got[None].text == short
-    # Only lines next to the passage's edges may be left, where a chunk reaches into other text.
-    assert got[2].removed_passages == 1 and got[2].text.startswith("own start\n") and got[2].text.endswith("\nown end")
-    assert sum(line in got[2].text for line in lines) < 12
+    assert got[2].removed_passages == 1 and got[2].text == "own start\nown end"
+
+
+@pytest.mark.parametrize("count, size", [(4, 15), (3, 40), (6, 20), (10, 10), (2, 49)])
+def test_passages_are_cut_whole_in_any_surroundings(spark, count, size):
+    passages = [[f"p{n}x{k} " + "w " * (size - 1) for k in range(count)] for n in range(20)]
+    rows = [(100 * d + n, "\n".join([f"{d} before {n}", *p, "", f"{d} after {n}"])) for d in (0, 1) for n, p in enumerate(passages)]
+    # A passage repeated within one text stays once; lines that repeat in another order are no passage.
+    rows += [(300, "\n".join(["q " * 20] * 9)), (301, "\n".join(p[k % count] for k, p in enumerate(passages)))]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert all(got[n] == rows[n][1] and got[100 + n] == f"1 before {n}\n\n1 after {n}" for n in range(20))
+    assert got[300] == "\n".join(["q " * 20] * 3) and got[301] == rows[-1][1]
 
 
 def near_components(texts: dict) -> list[tuple]:
