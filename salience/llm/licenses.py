@@ -9,6 +9,7 @@ counts only if the paragraph also holds most of one notice of that family.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,8 +61,10 @@ class LicenceModel:
 
     def __init__(self, ordinary: list[str], seed: int = 3):
         rng = np.random.default_rng(seed)
-        usual = [_WORD.findall(p.lower())[:PIECE] for p in ordinary] or [[]]
         self.notices = {f: [_grams(_WORD.findall(n.lower())) for n in notices] for f, notices in NOTICES.items()}
+        usual = [_WORD.findall(p.lower())[:PIECE] for p in ordinary]
+        # A paragraph with a notice is no example of an ordinary one.
+        usual = [p for p in usual if max(map(self.alike, NOTICES, [_grams(p)] * len(NOTICES))) < ALIKE] or [[]]
         self.families = list(NOTICES)
         known = sorted({g for notices in self.notices.values() for n in notices for g in n}, key=str)
         self.places = {g: k for k, g in enumerate(known)}
@@ -86,9 +89,20 @@ class LicenceModel:
         self.weights = np.zeros((x.shape[1], y.shape[1]), np.float32)
         for _ in range(400):
             self.weights += 1.0 * (x.T @ (y - self._softmax(x @ self.weights)) / len(x) - 1e-4 * self.weights)
-        # Words that no notice can do without: pieces holding none of these are ordinary.
-        self.telling = set.union(*[{g for g in n if isinstance(g, str)} for f in self.notices.values() for n in f])
-        self.telling -= {w for w in self.telling if sum(w in p for p in usual) > len(usual) / 1000}
+        # Pieces with none of these words hold too little of any notice. Rare words are taken first, to pass over more text.
+        common = Counter(w for p in usual for w in set(p))
+        self.telling: set[str] = set()
+        for notice in (n for notices in self.notices.values() for n in notices):
+            left = set(notice)
+            for word in sorted({g for g in notice if isinstance(g, str)}, key=lambda w: (common[w], w)):
+                if len(left) < ALIKE * len(notice):
+                    break
+                self.telling.add(word)
+                left -= {g for g in left if word == g or isinstance(g, tuple) and word in g}
+
+    def alike(self, family: str, grams: set) -> float:
+        """The largest share of a notice of the family that is present."""
+        return max(len(n & grams) / len(n) for n in self.notices[family])
 
     @staticmethod
     def _softmax(z: np.ndarray) -> np.ndarray:
@@ -106,8 +120,7 @@ class LicenceModel:
         if best == len(self.families) or chances[best] < CONFIDENT:
             return None
         family = self.families[best]
-        alike = max(len(n & grams) / len(n) for n in self.notices[family])
-        return (family, float(chances[best])) if alike >= ALIKE else None
+        return (family, float(chances[best])) if self.alike(family, grams) >= ALIKE else None
 
     def scan(self, text: str | None) -> dict[str, float]:
         """Families declared anywhere in a text, with their best probability."""
@@ -126,11 +139,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``licenses`` lists the licence families that a text declares, by name, and
     ``confidence`` the probability of each. Both are empty for texts without a
     notice and for null or empty texts. Repeated rows are scanned one by one.
-    The ordinary paragraphs for training are the first ones by hash.
+    The ordinary paragraphs for training are the first ones by hash, each taken once.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     first = F.substring_index("text", "\n", 1)
-    ordinary = rows.select(F.substring(first, 1, 1000).alias("line")).filter("line <> ''").orderBy(F.xxhash64("line")).limit(TRAIN_PARAGRAPHS)
+    ordinary = rows.select(F.substring(first, 1, 1000).alias("line")).filter("line <> ''").distinct().orderBy(F.xxhash64("line")).limit(TRAIN_PARAGRAPHS)
     model = docs.sparkSession.sparkContext.broadcast(LicenceModel([r["line"] for r in ordinary.collect()]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -188,6 +188,13 @@ def test_licenses(spark, none):
     assert scan_licenses(none).count() == 0
 
 
+def test_licenses_that_many_texts_begin_with(spark):
+    notices = ["Copyright {} by Ann. All rights reserved.", "Released under the MIT License.", "Notes of day {}, all work is under way"]
+    frame = spark.createDataFrame([(k, notices[k % 3].format(k) + "\nThe rain is here.") for k in range(600)], "doc_id int, text string")
+    want = [["All rights reserved"], ["MIT"], []]
+    assert all(r.licenses == want[r.doc_id % 3] for r in scan_licenses(frame).collect())
+
+
 def test_toxicity_on_unseen_texts(spark, none):
     # Made-up words stand for insults; each has forms that training never sees.
     rng = np.random.default_rng(1)
