@@ -3,7 +3,7 @@
 A logistic regression over sparse word n-grams tells licence families apart
 and has a class for everything else. It is trained on variations of the
 notices below, set among ordinary paragraphs of the corpus. A prediction
-counts only if the paragraph also holds most of one notice of that family.
+counts only if the text also holds most of one notice of that family.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ NOTICES = {
 }
 # Ordinary paragraphs for training, and variations made of each notice.
 TRAIN_PARAGRAPHS, VARIATIONS = 2000, 60
-# A paragraph is read in overlapping pieces of so many words.
+# Texts are read in overlapping pieces of so many words.
 PIECE = 60
 # Least probability of a family, and least share of a notice's n-grams present.
 CONFIDENT, ALIKE = 0.5, 0.6
@@ -111,8 +111,6 @@ class LicenceModel:
 
     def classify(self, words: list[str]) -> tuple[str, float] | None:
         """Family and probability of a piece of text, or None if it declares no licence."""
-        if self.telling.isdisjoint(words):
-            return None
         grams = _grams(words)
         features = [self.places[g] for g in grams if g in self.places] + [-1]
         chances = self._softmax(self.weights[features].sum(0))
@@ -122,13 +120,28 @@ class LicenceModel:
         family = self.families[best]
         return (family, float(chances[best])) if self.alike(family, grams) >= ALIKE else None
 
+    def passages(self, words: list[str], low: int) -> Iterator[list[str]]:
+        """Where the piece from ``low`` on comes closest to each notice that it may hold."""
+        piece = words[low : low + PIECE]
+        if self.telling.isdisjoint(piece):
+            return
+        grams = _grams(piece)
+        for notice in (n for notices in self.notices.values() for n in notices):
+            if len(notice & grams) >= ALIKE * len(notice):
+                # A notice may have some words more than the one it is compared with, and run on after the piece.
+                size = sum(isinstance(g, str) for g in notice) * 5 // 4 + 1
+                yield max((words[k : k + size] for k in range(low, low + len(piece))), key=lambda span: len(notice & _grams(span)))
+
     def scan(self, text: str | None) -> dict[str, float]:
-        """Families declared anywhere in a text, with their best probability."""
+        """Families declared anywhere in a text, with their best probability.
+
+        Line ends count as spaces, as notices are often wrapped.
+        """
         found: dict[str, float] = {}
-        for paragraph in (text or "").lower().split("\n"):
-            words = _WORD.findall(paragraph)
-            for low in range(0, max(len(words) - PIECE // 2, 1), PIECE // 2):
-                if hit := self.classify(words[low : low + PIECE]):
+        words = _WORD.findall((text or "").lower())
+        for low in range(0, max(len(words) - PIECE // 2, 1), PIECE // 2):
+            for passage in self.passages(words, low):
+                if hit := self.classify(passage):
                     found[hit[0]] = max(hit[1], found.get(hit[0], 0.0))
         return found
 

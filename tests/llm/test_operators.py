@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from salience.llm.components import connected_components
 from salience.llm.decontamination import find_contamination
 from salience.llm.exact_dedup import exact_groups
 from salience.llm.html_text import page_text, visible_text
-from salience.llm.licenses import scan_licenses
+from salience.llm.licenses import NOTICES, LicenceModel, scan_licenses
 from salience.llm.line_dedup import drop_repeated_passages
 from salience.llm.mixing import mix_sources
 from salience.llm.token_counts import count_tokens, read_vocabulary
@@ -195,6 +196,18 @@ def test_licenses_that_many_texts_begin_with(spark):
     assert all(r.licenses == want[r.doc_id % 3] for r in scan_licenses(frame).collect())
 
 
+def test_wrapped_and_neighbouring_licenses():
+    model = LicenceModel(["the rain is under way and all work is done", "a version of the sun"])
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."
+    for family, notice in [("GPL-3.0", gpl), *((f, n) for f, notices in NOTICES.items() for n in notices)]:
+        for width in (30, 50, 70):
+            wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(notice, width))
+            assert set(model.scan(f"/*\n{wrapped}\n */\nthe sun is out")) == {family}
+            both = model.scan(f"Copyright 2020 Ann. All rights reserved.\n\n{wrapped}\n")
+            assert set(both) == {"All rights reserved", family}
+    assert set(model.scan("Released under the MIT License.\nReleased under the BSD License.")) == {"MIT", "BSD"}
+
+
 def test_toxicity_on_unseen_texts(spark, none):
     # Made-up words stand for insults; each has forms that training never sees.
     rng = np.random.default_rng(1)
