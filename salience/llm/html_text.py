@@ -41,6 +41,8 @@ CLOSES = {
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"tr", "thead", "tbody"}, {"table"}), "tfoot": ({"tr", "tbody"}, {"table"}), "body": ({"head"}, {"html"}),
 }
+# An end tag finds its element only inside the innermost of these; those of table parts look through the whole table.
+CELLS, TABLE_PARTS = {"td", "th", "caption", "table"}, {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
 # Columns wider than this are not padded.
 WIDEST = 40
 
@@ -48,13 +50,16 @@ WIDEST = 40
 class _Box:
     """Text of a page, list item, cell or table while it is open."""
 
-    def __init__(self):
+    def __init__(self, is_table: bool = False):
+        self.is_table = is_table
         self.lines: list[str] = [""]
         self.gap = 0  # line ends owed before the next text
         self.rows: list[list[str]] = []
         self.items = 0
 
     def write(self, text: str, keep_spaces: bool) -> None:
+        if self.rows and not text.isspace():
+            self.end_rows()
         if not keep_spaces:
             text = _SPACE.sub(" ", text)
             if self.gap or not self.lines[-1] or self.lines[-1].endswith(" "):
@@ -76,12 +81,20 @@ class _Box:
 
     def paste(self, lines: list[str]) -> None:
         """Add lines that are laid out already."""
+        self.end_rows()
         if any(lines):
             self.turn()
             self.lines[-1] += lines[0]
             self.lines += lines[1:]
             self.gap = max(self.gap, 1)
 
+    def end_rows(self) -> None:
+        """Lay out cells that stand outside any table, before what follows them."""
+        if self.rows and not self.is_table:
+            lines, self.rows = self.table(), []
+            self.block(1)
+            self.paste(lines)
+
     def table(self) -> list[str]:
         widths = [0] * max(map(len, self.rows), default=0)
         for row in self.rows:
@@ -103,6 +116,7 @@ def visible_text(html: str | None) -> str:
         pre -= tag == "pre"
         if tag in ("li", "td", "th", "table") and len(boxes) > 1:
             box, outer = boxes.pop(), boxes[-1]
+            box.end_rows()
             lines = [line.rstrip(" ") for line in box.lines]
             if tag == "li":
                 outer.items += 1
@@ -130,10 +144,14 @@ def visible_text(html: str | None) -> str:
             continue
         end, tag, attributes = token[1], token[2].lower(), token[3]
         if end:
-            if any(t == tag for t, _ in open_tags):
-                while open_tags[-1][0] != tag:
-                    close()
-                close()
+            around = {"table"} if tag in TABLE_PARTS else CELLS
+            for k in range(len(open_tags) - 1, -1, -1):
+                if open_tags[k][0] == tag:
+                    while len(open_tags) > k:
+                        close()
+                    break
+                if open_tags[k][0] in around:
+                    break
             continue
         stop: tuple[set, set] = CLOSES.get(tag, ({"p"}, {"table", "td", "th", "li", "div"}) if tag in BLOCKS else (set(), set()))
         for k in range(len(open_tags) - 1, -1, -1):
@@ -143,6 +161,7 @@ def visible_text(html: str | None) -> str:
             elif open_tags[k][0] in stop[1]:
                 break
         if tag == "br" and not unseen:
+            boxes[-1].end_rows()
             boxes[-1].lines.append("")
         hidden = tag in UNSEEN or bool(attributes) and (
             "hid" in attributes.lower() or "none" in attributes or "collapse" in attributes
@@ -154,7 +173,7 @@ def visible_text(html: str | None) -> str:
         if tag in BLOCKS and not unseen:
             boxes[-1].block(2 if tag in SPACED and not any(t == "li" for t, _ in open_tags) else 1)
         if tag in ("li", "td", "th", "table"):
-            boxes.append(_Box())
+            boxes.append(_Box(tag == "table"))
         if tag == "tr":
             boxes[-1].rows.append([])
         if tag in ("ul", "ol"):
@@ -170,6 +189,7 @@ def visible_text(html: str | None) -> str:
             place = finish.start() if finish else len(html)
     while open_tags:
         close()
+    boxes[0].end_rows()
     return "\n".join(line.rstrip(" ") for line in boxes[0].lines).strip("\n")
 
 

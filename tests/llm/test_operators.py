@@ -178,7 +178,16 @@ def test_visible_text(spark):
     text = "A & b\n\none two three\n\nnext\nline\n\n- x\n- y\n\nName      | N\nlong name | 1\n\ntail a < b"
     assert visible_text(html) == text
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<div>" * 5000 + "deep"), (4, "<td>x</tr><!-- ")], "page_id bigint, html string")
-    assert [r.text for r in page_text(pages).orderBy("page_id").collect()][:3] == ["", "", "deep"]
+    assert [r.text for r in page_text(pages).orderBy("page_id").collect()] == ["", "", "deep", "x"]
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div><table><tr><td>a</div><td>b<tr><td>c</table>d</div>", "a | b\nc\n\nd"),
+    ("one<td>x</td> <td>y</td>two<ul><li>z<tr><td>v</td></tr></ul>", "one\nx | y\ntwo\n\n- z\n  v"),
+    ("<table><tr><td><table><tr><td>in</b></table>out</table>", "in out"),
+])
+def test_cells_outside_tables_and_stray_end_tags(html, text):
+    assert visible_text(html) == text
 
 
 def test_licenses(spark, none):
