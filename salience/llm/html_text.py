@@ -25,7 +25,11 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 # Elements whose content is never shown.
-UNSEEN = {"head", "title", "script", "style", "template", "noembed", "noframes", "iframe", "object", "svg", "datalist", "select"}
+UNSEEN = {"head", "title", "script", "style", "template", "noembed", "noframes", "iframe", "object", "svg", "datalist"}
+# What may stand in a head; anything else ends it.
+HEAD = {"head", "html", "title", "script", "noscript", "style", "template", "base", "basefont", "bgsound", "link", "meta"}
+# Elements of a drawing that show text, and those whose text is not drawn.
+DRAWN, UNDRAWN = {"text", "foreignobject"}, {"defs", "desc", "metadata", "symbol", "clippath", "mask", "pattern", "marker"}
 # Elements whose content is plain text up to their end tag.
 RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -40,6 +44,7 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"tr", "thead", "tbody"}, {"table"}), "tfoot": ({"tr", "tbody"}, {"table"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 # An end tag finds its element only inside the innermost of these; those of table parts look through the whole table.
 CELLS, TABLE_PARTS = {"td", "th", "caption", "table"}, {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
@@ -112,6 +117,8 @@ def visible_text(html: str | None) -> str:
     def close() -> None:
         nonlocal unseen, pre
         tag, hidden = open_tags.pop()
+        if hidden < 0 and not unseen:
+            boxes[-1].write(" ", False)
         unseen -= hidden
         pre -= tag == "pre"
         if tag in ("li", "td", "th", "table") and len(boxes) > 1:
@@ -132,9 +139,14 @@ def visible_text(html: str | None) -> str:
         if tag in BLOCKS and not unseen:
             boxes[-1].block(2 if tag in SPACED and not any(t == "li" for t, _ in open_tags) else 1)
 
+    def in_drawing() -> bool:
+        return next((t == "svg" for t, _ in reversed(open_tags) if t == "svg" or t in DRAWN), False)
+
     while place < len(html):
         token = _TOKEN.search(html, place)
         text = html[place : token.start() if token else len(html)]
+        if unseen and open_tags[-1][0] == "head" and text.strip():
+            close()
         if text and not unseen:
             boxes[-1].write(unescape(text) if "&" in text else text, pre > 0)
         if not token:
@@ -153,6 +165,16 @@ def visible_text(html: str | None) -> str:
                 if open_tags[k][0] in around:
                     break
             continue
+        if unseen and open_tags[-1][0] == "head" and tag not in HEAD:
+            close()
+        drawing = unseen > 0 and in_drawing()
+        if drawing and tag in BLOCKS:
+            # Blocks of a page can't stand in a drawing: its end tag is missing.
+            while in_drawing():
+                close()
+            drawing = False
+        if attributes.endswith("/") and (drawing or tag == "svg"):
+            continue
         stop: tuple[set, set] = CLOSES.get(tag, ({"p"}, {"table", "td", "th", "li", "div"}) if tag in BLOCKS else (set(), set()))
         for k in range(len(open_tags) - 1, -1, -1):
             if open_tags[k][0] in stop[0]:
@@ -166,6 +188,8 @@ def visible_text(html: str | None) -> str:
         hidden = tag in UNSEEN or bool(attributes) and (
             "hid" in attributes.lower() or "none" in attributes or "collapse" in attributes
         ) and bool(_HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)) or re.search(r"style\s*=", attributes, re.I) and _HIDDEN_STYLE.search(attributes))
+        if drawing:
+            hidden = hidden + (tag in UNDRAWN) - (tag in DRAWN)
         if tag in EMPTY:
             if tag == "hr":
                 boxes[-1].block(1)
@@ -180,6 +204,8 @@ def visible_text(html: str | None) -> str:
             boxes[-1].items = 0
         open_tags.append((tag, hidden))
         unseen += hidden
+        if hidden < 0 and not unseen:
+            boxes[-1].write(" ", False)
         pre += tag == "pre"
         if tag in RAW:
             finish = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, place)

@@ -190,6 +190,19 @@ def test_cells_outside_tables_and_stray_end_tags(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><p>Hello", "Hello"),
+    ("<head>\n<meta charset=utf-8><style>p {}</style><script>no</script>\nHello", "Hello"),
+    ("<head><title>T</title></head><body>Hello", "Hello"),
+    ("a<svg><title>no</title><defs><text>no</text></defs><path d='x'/>no<text>b<tspan>c</tspan></text><text>d</text></svg>e", "a bc d e"),
+    ("a<svg/>b<svg><path><p>c", "ab\n\nc"),
+    ("<div hidden><svg><text>no</text></svg></div><p>Size <select><option>S<option selected>M</select>", "Size\nS\nM"),
+    ("<p>a<datalist><option>no</datalist>b", "ab"),
+])
+def test_text_that_browsers_show(html, text):
+    assert visible_text(html) == text
+
+
 def test_licenses(spark, none):
     plain = [(k, " ".join(np.random.default_rng(k).choice(["sun", "the", "rain", "version", "is", "work"], 40)), "a", "h", 0) for k in range(200)]
     noted = [(1001, "text\nReleased under the MIT License.", "a", "h", 0), (1002, None, "a", "h", 0)]
