@@ -30,6 +30,7 @@ WIDTH, STRIDE = 32, 24
 HIDDEN = 8
 GRAMS = (3, 4, 5, 6)  # lengths of character n-grams
 INPUTS = 1 + 2 * len(GRAMS)  # the word, and the mean and maximum of each length
+PIECE = 60  # most bytes of a word
 BUCKETS = 1 << 18
 # Labelled texts used for training, half of them toxic if there are as many.
 TRAIN_TEXTS = 2000
@@ -43,8 +44,16 @@ _POWERS = np.array([31, 8191, 131071, 524287, 6700417, 27644437], np.uint64)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words: runs of letters, digits and non-ASCII characters."""
-    return ascii_folded_words((text or "").lower())
+    """Lower-case words: runs of letters, digits and non-ASCII characters.
+
+    Text without spaces makes long runs. They are cut into pieces, which overlap
+    so that every n-gram lies whole in one of them.
+    """
+    words = ascii_folded_words((text or "").lower())
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    step = PIECE - max(GRAMS) + 1
+    return [w[k : k + PIECE] for w in words for k in range(0, max(len(w) - max(GRAMS) + 1, 1), step)]
 
 
 def bucketed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -53,7 +62,7 @@ def bucketed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarra
     N-grams are those of ``<word>``, one for each byte of all words in a row;
     it is -1 where the n-gram would run over the end of its word.
     """
-    marked = [b"<" + w[:60] + b">" for w in words]
+    marked = [b"<" + w + b">" for w in words]
     whole = np.fromiter(map(zlib.crc32, marked), np.int64, len(marked)) % BUCKETS
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     ends = np.cumsum(sizes)

@@ -22,7 +22,7 @@ from salience.llm.licenses import NOTICES, LicenceModel, scan_licenses
 from salience.llm.line_dedup import drop_repeated_passages
 from salience.llm.mixing import mix_sources
 from salience.llm.token_counts import count_tokens, read_vocabulary
-from salience.llm.toxicity import score_toxicity, train
+from salience.llm.toxicity import Vocabulary, _worst, score_toxicity, train, words_of
 
 DOCS = "doc_id bigint, text string, source string, hash string, place int"  # the last two clash with inner names
 LONG = " ".join(f"w{k % 97}" for k in range(30_000))
@@ -246,3 +246,23 @@ def test_toxicity_on_unseen_texts(spark, none):
     got = score_toxicity(spark.createDataFrame([*rows, (1001, None, "a", "h", 0), (1003, "", "a", "h", 0)], DOCS), network).collect()
     assert np.mean([r.predicted == (r.doc_id % 2 == 0) for r in got]) > 0.95
     assert all(0 <= r.score <= 1 for r in got) and score_toxicity(none, network).count() == 0
+
+
+def test_toxicity_in_text_without_spaces():
+    assert words_of("a " + "b" * 60 + " c") == [b"a", b"b" * 60, b"c"]
+    run = "".join(chr(0x4E00 + k) for k in range(200))
+    pieces = words_of(run)
+    grams = lambda word: {word[k : k + 6] for k in range(len(word) - 5)}
+    assert max(map(len, pieces)) == 60 and set().union(*map(grams, pieces)) == grams(run.encode())
+    # Random characters; one made-up phrase stands for an insult and comes late in the text.
+    rng = np.random.default_rng(2)
+
+    def text(toxic: bool) -> str:
+        own = "".join(chr(0x4E00 + k) for k in rng.integers(300, size=rng.integers(60, 300)))
+        return own + "\u9f8d\u9f9c\u9f9d" * toxic + own[:9]
+
+    network = train([(text(k % 2 == 0), int(k % 2 == 0)) for k in range(300)])
+    vocabulary, own = Vocabulary(), [words_of(text(k % 2 == 0)) for k in range(100)]
+    numbers = [[vocabulary[w] for w in words] for words in own]
+    scores = network.score(_worst(network, numbers, network.gates(network.inputs(list(vocabulary)))))
+    assert np.mean((scores >= 0.5) == (np.arange(100) % 2 == 0)) > 0.95
