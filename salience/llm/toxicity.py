@@ -21,7 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salience.llm.decontamination import words_of as ascii_folded_words
@@ -34,7 +34,7 @@ PIECE = 60  # most bytes of a word
 BUCKETS = 1 << 18
 # Labelled texts used for training, half of them toxic if there are as many.
 TRAIN_TEXTS = 2000
-TRAIN_CHARS = 20_000  # of each text in training; scoring always reads all
+TRAIN_CHARS = 40_000_000  # of all these texts together; each is read whole
 EPOCH_WINDOWS = 8_000  # drawn anew from all training windows for every epoch
 EPOCHS, BATCH, RATE = 5, 256, 0.03
 THRESHOLD = 0.7
@@ -240,8 +240,9 @@ def train(rows: list[tuple[str | None, int]], seed: int = 5) -> Network:
         top = np.zeros(len(owner), bool)
         top[order[np.r_[owner[order][1:] != owner[order][:-1], True]]] = True
         groups = [np.flatnonzero(toxic & (top | (epoch < 1))), np.flatnonzero(~toxic)]
-        # Half of the windows are toxic; few of them are drawn more than once.
-        chosen = np.concatenate([rng.choice(g, EPOCH_WINDOWS // 2) for g in groups if len(g)])
+        # Half of the windows are toxic. Every text is as likely, however many windows it has.
+        share = [1 / np.bincount(owner[g])[owner[g]] for g in groups]
+        chosen = np.concatenate([rng.choice(g, EPOCH_WINDOWS // 2, p=w / w.sum()) for g, w in zip(groups, share) if len(g)])
         for part in np.split(rng.permutation(chosen), range(BATCH, len(chosen), BATCH)):
             numbers, places = np.unique(np.append(windows[:, part], 0), return_inverse=True)
             own = places[:-1].reshape(WIDTH, -1)
@@ -275,13 +276,20 @@ def training_rows(
     label_col: str = "toxic",
     limit: int = TRAIN_TEXTS,
 ) -> list[tuple]:
-    """At most ``limit`` labelled texts, in an order that depends on ids only."""
+    """At most ``limit`` labelled texts, in an order that depends on ids only.
+
+    Each text is whole, as any part of it may be the toxic one. Very long texts
+    leave room for fewer: once half of ``TRAIN_CHARS`` is reached for a label,
+    no more texts with it are taken.
+    """
     known = labels.filter(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("toxic"))
     order = F.xxhash64(id_col)
     chosen = [known.filter(F.col("toxic") == y).orderBy(order, id_col).limit(limit // 2) for y in (1, 0)]
-    texts = docs.select(id_col, F.substring(text_col, 1, TRAIN_CHARS).alias("text"))
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), id_col)
-    return [(r["text"], r["toxic"]) for r in rows.select("text", "toxic", order.alias("o"), id_col).orderBy("o", id_col).collect()]
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), id_col)
+    before = Window.partitionBy("toxic").orderBy("o", id_col).rowsBetween(Window.unboundedPreceding, -1)
+    rows = texts.select("text", "toxic", order.alias("o"), id_col).withColumn("before", F.sum(F.length("text")).over(before))
+    kept = rows.filter(F.coalesce("before", F.lit(0)) < TRAIN_CHARS // 2)
+    return [(r["text"], r["toxic"]) for r in kept.orderBy("o", id_col).collect()]
 
 
 def score_toxicity(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from salience.llm import ngram_join
+from salience.llm import ngram_join, toxicity
 from salience.llm.chat_format import conversation_digests, format_conversations
 from salience.llm.components import connected_components
 from salience.llm.decontamination import find_contamination
@@ -22,7 +22,7 @@ from salience.llm.licenses import NOTICES, LicenceModel, scan_licenses
 from salience.llm.line_dedup import drop_repeated_passages
 from salience.llm.mixing import mix_sources
 from salience.llm.token_counts import count_tokens, read_vocabulary
-from salience.llm.toxicity import Vocabulary, _worst, score_toxicity, train, words_of
+from salience.llm.toxicity import Vocabulary, _worst, score_toxicity, train, training_rows, words_of
 
 DOCS = "doc_id bigint, text string, source string, hash string, place int"  # the last two clash with inner names
 LONG = " ".join(f"w{k % 97}" for k in range(30_000))
@@ -266,3 +266,12 @@ def test_toxicity_in_text_without_spaces():
     numbers = [[vocabulary[w] for w in words] for words in own]
     scores = network.score(_worst(network, numbers, network.gates(network.inputs(list(vocabulary)))))
     assert np.mean((scores >= 0.5) == (np.arange(100) % 2 == 0)) > 0.95
+
+
+def test_training_reads_whole_texts(spark, monkeypatch):
+    texts = ["clean " * 5000 + f"late {k}" for k in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(8)], "doc_id int, toxic int")
+    assert sorted(training_rows(docs, labels)) == sorted((t, k % 2) for k, t in enumerate(texts))
+    monkeypatch.setattr(toxicity, "TRAIN_CHARS", 80_000)
+    assert sorted(y for _, y in training_rows(docs, labels)) == [0, 0, 1, 1]
