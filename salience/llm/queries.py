@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salience.llm.chat_format import conversation_digests, format_conversations
+from salience.llm.conversation_repair import repair_conversations
 from salience.llm.decontamination import find_contamination
 from salience.llm.exact_dedup import exact_groups
+from salience.llm.filter_audit import audit_filters
 from salience.llm.html_text import page_text
 from salience.llm.licenses import scan_licenses
 from salience.llm.line_dedup import drop_repeated_passages
@@ -21,6 +23,7 @@ from salience.llm.mixing import mix_sources
 from salience.llm.ngram_join import near_duplicates
 from salience.llm.token_counts import count_tokens
 from salience.llm.toxicity import score_toxicity, train, training_rows
+from salience.llm.vector_join import similar_vectors
 from salience.sources.tables import read_table
 
 
@@ -88,3 +91,22 @@ def toxicity_of(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is."""
     return toxicity_of(spark, _documents(spark, tables_dir), tables_dir)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near duplicates of its label every vector has, and which vector of their group stays."""
+    return similar_vectors(read_table(spark, tables_dir, "embeddings", spread_rows=False))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from every language, in every order."""
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality", "toxic"], spread_rows=False)
+    return audit_filters(_documents(spark, tables_dir), labels)
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired turns."""
+    said = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair_conversations(turns, conversations).withColumn(
+        "repaired_sha256", F.sha2(F.array_join(said, "\n"), 256)
+    ).drop("repaired")
