@@ -51,7 +51,7 @@ COLUMNS = 2048
 SIZE_STEP = 1.34
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_KEPT_WORDS = 500_000  # hashes remembered by a task
+_KEPT_WORDS = 50_000  # hashes remembered by a task
 
 
 class _WordHashes(dict):

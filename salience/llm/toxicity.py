@@ -38,7 +38,7 @@ TRAIN_CHARS = 40_000_000  # of all these texts together; each is read whole
 EPOCH_WINDOWS = 8_000  # drawn anew from all training windows for every epoch
 EPOCHS, BATCH, RATE = 5, 256, 0.03
 THRESHOLD = 0.7
-_KEPT_WORDS = 200_000  # words remembered by a task
+_KEPT_WORDS = 20_000  # words remembered by a task
 
 _POWERS = np.array([31, 8191, 131071, 524287, 6700417, 27644437], np.uint64)
 
@@ -207,7 +207,7 @@ class Network:
 
 
 def _logits(network: Network, windows: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    parts = [network.logits(windows[:, k : k + 4096], gates) for k in range(0, windows.shape[1], 4096)]
+    parts = [network.logits(windows[:, k : k + 1024], gates) for k in range(0, windows.shape[1], 1024)]
     return np.concatenate(parts)
 
 
