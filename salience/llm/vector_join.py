@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salience.llm.components import connected_components
+from salience.plans.workspace import checkpointed
 
 NEAREST, SHARED = 6, 2  # pivots that describe a vector, and how many two vectors must share
 SAMPLE = 16  # vectors looked at for each pivot
@@ -229,6 +230,7 @@ def similar_vectors(
     group = ["label", "size", "core"]
     groups = cores.groupBy(*group).agg((F.count("*") - 1).alias("links"), F.min("node").alias("least"))
     links = compared.union(cores.join(groups, group).select("node", "links", "least")).filter("links > 0")
+    links = checkpointed(links)  # read for the counts and for the groups
 
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     reached = connected_components(links, "node", "least")
