@@ -31,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those left with nothing go."""
-    cleaned = drop_repeated_passages(docs).filter("removed_passages = 0 or trim(text) <> ''")
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    cleaned = drop_repeated_passages(docs).filter((F.col("removed_passages") == 0) | has_words)
     size = F.when(F.col("removed_passages") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
@@ -48,11 +49,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the mix, with ``repeats``: how often each is taken."""
-    taken = mix_sources(docs).filter("taken > 0").groupBy("doc_id").agg(
+    """The documents of the mix, with ``repeats``: how often each is taken (in place of a column of that name)."""
+    docs = docs.drop("repeats")
+    taken = mix_sources(docs).filter("taken > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
         F.max((F.col("taken") / F.col("size")).cast("int")).alias("repeats")
     )
-    return docs.join(taken, "doc_id").select(*docs.columns, "repeats")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*docs.columns, "repeats")
 
 
 STAGES = [
