@@ -13,6 +13,7 @@ from salience.functions.text import counted_words
 from salience.operators.counting import count_tokens, word_count
 from salience.operators.ranking import positions, top_n_per_group
 from salience.operators.scoring import line_scores, lookup_word_counts
+from salience.plans.coverage import summarize_by_coverage
 from salience.plans.summarize import summarize, summarize_per_group, summarize_with_counts
 from salience.plans.workspace import fresh_dir
 from salience.sources.feed import distinct_messages, feed_lines
@@ -61,6 +62,14 @@ def feed_top_sentences_per_lang(spark: SparkSession, tables_dir: str, n: int = 3
     return out.select("lang", "msg_id", "score", "sentence", "rank")
 
 
+def nonredundant_collection_summaries(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """For every collection, N lines that cover its most frequent words without repeating them."""
+    lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
+    return summarize_by_coverage(lines, ["msg_id"], ["collection"], n).select(
+        "collection", "rank", "msg_id", "gain", "sentence"
+    )
+
+
 def collection_default_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every configured collection summarized at its own length ``default_n``.
 

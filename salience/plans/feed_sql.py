@@ -124,3 +124,29 @@ DAILY_TOP_WORDS_SQL = (
     "SELECT day, word, cnt, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, word) AS INTEGER) AS rank "
     "FROM counts QUALIFY rank <= 10"
 )
+
+
+def _coverage(n: int) -> str:
+    """One round of choosing after another: drop covered words, take the largest gain."""
+    rounds = [
+        f"known AS MATERIALIZED (SELECT DISTINCT t.collection, t.msg_id, t.token AS word, c.cnt FROM "
+        f"(SELECT collection, msg_id, unnest({R.raw_tokens('sentence')}) AS token FROM lines) t "
+        "JOIN counts c ON t.token = c.word AND t.collection = c.collection)",
+        "rest0 AS (SELECT * FROM known)",
+    ]
+    for k in range(1, n + 1):
+        rounds += [
+            f"pick{k} AS MATERIALIZED (SELECT collection, {k} AS rank, msg_id, gain FROM (SELECT collection, msg_id, "
+            f"CAST(sum(cnt) AS BIGINT) AS gain FROM rest{k - 1} GROUP BY ALL) "
+            "QUALIFY row_number() OVER (PARTITION BY collection ORDER BY gain DESC, msg_id) = 1)",
+            f"rest{k} AS MATERIALIZED (SELECT r.* FROM rest{k - 1} r WHERE NOT EXISTS (SELECT 1 FROM pick{k} p "
+            "JOIN known w USING (collection, msg_id) WHERE w.collection = r.collection AND w.word = r.word))",
+        ]
+    picks = " UNION ALL ".join(f"SELECT * FROM pick{k}" for k in range(1, n + 1))
+    return (
+        f"WITH {_LINES}, {R.scored('lines', 'msg_id', by='collection')}, {', '.join(rounds)} "
+        f"SELECT p.collection, p.rank, p.msg_id, p.gain, l.sentence FROM ({picks}) p JOIN lines l USING (msg_id)"
+    )
+
+
+NONREDUNDANT_SUMMARIES_SQL = _coverage(5)
