@@ -23,6 +23,10 @@ def _per_group(group: str, n: int, order: str, by_counts: bool = True, where: st
 
 FEED_WORD_COUNTS_SQL = f"WITH {_SCORED} SELECT word, cnt FROM counts"
 
+COLLECTION_WORD_COUNTS_SQL = (
+    f"WITH {_LINES}, {R.scored('lines', 'msg_id', by='collection')} SELECT collection, word, cnt FROM counts"
+)
+
 FEED_SUMMARY_SQL = (
     f"WITH {_SCORED} SELECT msg_id, score, sentence, CAST(row_number() OVER (ORDER BY score DESC, msg_id) "
     "AS INTEGER) AS rank FROM scored QUALIFY rank <= 10"

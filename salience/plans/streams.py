@@ -10,12 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salience.plans.workspace import fresh_dir
 from salience.streaming import articles, feed
-from salience.streaming.feed import FEED_SCHEMA
-
 
 FEED = "line_feed.parquet"
 REVISIONS = "article_revisions.parquet"
@@ -23,9 +20,9 @@ REVISIONS = "article_revisions.parquet"
 
 def ingest_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed into a lines table, each valid message once."""
-    lines_dir = feed.ingest_lines(spark, tables_dir, fresh_dir(spark, "ingest"), file_glob=FEED)
-    schema = StructType([*FEED_SCHEMA.fields, *feed.SEEN_SCHEMA.fields[1:]])
-    return spark.read.schema(schema).parquet(lines_dir).select(*FEED_SCHEMA.fieldNames())
+    work = fresh_dir(spark, "ingest")
+    feed.ingest_lines(spark, tables_dir, work, file_glob=FEED)
+    return feed.ingested(spark, work)
 
 
 def stream_running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,6 +30,13 @@ def stream_running_word_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return feed.running_word_counts(spark, tables_dir, fresh_dir(spark, "running-counts"), file_glob=FEED)
 
 
+def stream_word_counts_per_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed into running word counts of every collection."""
+    return feed.running_collection_word_counts(
+        spark, tables_dir, fresh_dir(spark, "collection-counts"), file_glob=FEED
+    )
+
+
 def stream_hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed into word counts per hour of emission, late lines left out."""
     counts, _ = feed.hourly_word_counts(spark, tables_dir, fresh_dir(spark, "hourly"), file_glob=FEED)
@@ -40,8 +44,8 @@ def stream_hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed lines that the hourly stream sent to its late-lines table."""
-    _, late = feed.hourly_word_counts(spark, tables_dir, fresh_dir(spark, "hourly"), file_glob=FEED)
+    """The feed lines that come too late for their hour in the hourly stream."""
+    late = feed.late_lines(spark, tables_dir, fresh_dir(spark, "late"), file_glob=FEED)
     return late.select("msg_id", "window_start", "emitted_at", "received_at")
 
 

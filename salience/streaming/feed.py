@@ -6,10 +6,14 @@ it left off. Each micro-batch:
 
 1. collapses the deliveries of a message inside the batch (the earliest
    delivery wins);
-2. drops messages already seen in earlier batches by an anti-join with the
-   job's ``seen`` log, which is partitioned by emitted day; copies share
-   ``emitted_at``, so only the days present in the batch are read;
-3. records the new messages as seen, then does the job's own work.
+2. looks its messages up in the job's log of accepted deliveries. A message
+   seen for the first time enters; one that was delivered even earlier than
+   the accepted delivery takes its place; all others change nothing;
+3. does the job's own work on these changes. A replaced delivery comes with
+   ``sign`` -1, so its words are taken back and its line leaves its table.
+
+The result therefore doesn't depend on how deliveries fall into batches. The
+lookup reads two narrow columns of the log.
 
 All writes are keyed by the batch id (see :mod:`salience.streaming.state`),
 so replaying a batch neither loses nor repeats a line.
@@ -19,12 +23,13 @@ Event-time rules are explicit in the data: a line belongs to the UTC hour
 after the window's end plus the allowed lateness. Since the feed arrives in
 arrival order, the largest ``received_at`` seen so far acts as the
 watermark: a window whose end plus lateness lies at or before it is closed
-and is emitted once.
+and is emitted. Only a delivery that changes a closed window corrects it later.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +63,13 @@ FEED_SCHEMA = StructType(
         StructField("received_at", TimestampType()),
     ]
 )
-SEEN_SCHEMA = StructType(
-    [StructField("msg_id", LongType()), StructField("day", DateType()), StructField("batch", LongType())]
+BATCH = StructField("batch", LongType())
+TAKEN_BACK_SCHEMA = StructType(
+    [StructField("msg_id", LongType()), StructField("received_at", TimestampType()), BATCH]
 )
 LINE_SCHEMA = StructType([*FEED_SCHEMA.fields, StructField("day", DateType()), StructField("batch", LongType())])
 COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
+COLLECTION_COUNT_SCHEMA = StructType([StructField("collection", StringType()), *COUNT_SCHEMA.fields])
 HOUR_COUNT_SCHEMA = StructType(
     [StructField("window_start", TimestampType()), StructField("word", StringType()), StructField("cnt", LongType())]
 )
@@ -71,9 +78,19 @@ WATERMARK_SCHEMA = StructType([StructField("watermark", TimestampType())])
 DAY_LINE_SCHEMA = StructType(
     [
         StructField("msg_id", LongType()),
+        StructField("received_at", TimestampType()),
         StructField("sentence", StringType()),
         StructField("day", DateType()),
-        StructField("batch", LongType()),
+        BATCH,
+    ]
+)
+LATE_SCHEMA = StructType(
+    [
+        StructField("msg_id", LongType()),
+        StructField("window_start", TimestampType()),
+        StructField("emitted_at", TimestampType()),
+        StructField("received_at", TimestampType()),
+        StructField("sign", LongType()),
     ]
 )
 
@@ -122,76 +139,103 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def new_messages(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """Messages of this batch not seen in an earlier batch; records them as seen.
+@contextmanager
+def message_changes(
+    batch: DataFrame, batch_id: int, log_dir: str, keep: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """The deliveries by which this batch changes the set of messages, with ``day`` and ``sign``.
 
-    The result is persisted for the batch; the caller unpersists it.
+    ``sign`` is 1 for a delivery that is accepted and -1 for one it replaces, of
+    which the columns ``keep`` are known (the others are null). Each message is
+    in the set once, with the earliest delivery of this batch and all before it.
     """
     spark = batch.sparkSession
-    msgs = distinct_messages(batch, FEED_COLUMNS).withColumn("day", utc_day())
-    # A batch spans few emitted days; only those partitions of the log are read.
-    days = [r[0] for r in msgs.select("day").distinct().collect()]
-    seen = state.read_log(spark, seen_dir, SEEN_SCHEMA).filter(
-        F.col("day").isin(days) & (F.col("batch") < batch_id)
-    )
-    fresh = msgs.join(seen.select("day", "msg_id"), ["day", "msg_id"], "left_anti")
-    # The batch feeds several writes; keep it for the length of the batch.
-    fresh = fresh.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
-    state.append_batch(fresh.select("msg_id", "day", "batch"), seen_dir, ["day"])
-    return fresh
+    kept = [f for f in FEED_SCHEMA.fields if f.name in ("msg_id", "received_at", *keep)]
+    log = state.read_log(spark, log_dir, StructType([*kept, BATCH])).filter(F.col("batch") < batch_id)
+    # The batch is read by several writes; keep it for the length of the batch.
+    messages = distinct_messages(batch, FEED_COLUMNS).persist()
+    known = log.select("msg_id", "received_at").join(messages.select("msg_id"), "msg_id", "left_semi")
+    known = known.groupBy("msg_id").agg(F.min("received_at").alias("before"))
+    accepted = messages.join(known, "msg_id", "left").filter("before IS NULL OR received_at < before").persist()
+    state.append_batch(accepted.select(*[f.name for f in kept], F.lit(batch_id).cast("bigint").alias("batch")), log_dir)
+    changes = accepted.drop("before").withColumn("sign", F.lit(1).cast("bigint"))
+    replaced = accepted.filter("before IS NOT NULL").select("msg_id", F.col("before").alias("received_at"))
+    if not replaced.isEmpty():
+        old = log.drop("batch").join(replaced, ["msg_id", "received_at"]).withColumn("sign", F.lit(-1).cast("bigint"))
+        changes = changes.unionByName(old, allowMissingColumns=True)
+    yield changes.withColumn("day", utc_day()).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    accepted.unpersist()
+    messages.unpersist()
+
+
+def _word_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How much the count of each word, per group of ``by``, changes."""
+    words = changes.select(*by, "sign", F.explode(counted_words("sentence")).alias("word"))
+    return words.groupBy(*by, "word").agg(F.sum("sign").alias("cnt")).filter("cnt <> 0")
+
+
+def _standing(lines: DataFrame, taken_back: DataFrame) -> DataFrame:
+    """Lines whose delivery was not replaced by an earlier one."""
+    return lines.join(taken_back.select("msg_id", "received_at"), ["msg_id", "received_at"], "left_anti")
 
 
 def ingest_lines(spark: SparkSession, source: str, work: str, file_glob: str | None = None, files_per_batch: int | None = None) -> str:
     """Keep each valid feed line once in a lines table partitioned by emitted day.
 
     Valid lines have a sentence and a document. The others go to a
-    quarantine table with the reason. Returns the lines table's folder.
+    quarantine table with the reason. Returns the lines table's folder; it and the
+    quarantine may hold deliveries replaced later, which :func:`ingested` leaves out.
     """
-    lines_dir, quarantine_dir, seen_dir = f"{work}/lines", f"{work}/quarantine", f"{work}/seen"
+    lines_dir, quarantine_dir = f"{work}/lines", f"{work}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_messages(batch, batch_id, seen_dir)
-        ok = F.col("sentence").isNotNull() & F.col("doc_ref").isNotNull()
-        state.append_batch(fresh.filter(ok), lines_dir, ["day"])
-        reason = F.when(F.col("sentence").isNull(), "no_sentence").otherwise("no_document")
-        bad = fresh.filter(~ok).select("msg_id", reason.alias("reason"), "received_at", "day", "batch")
-        state.append_batch(bad, quarantine_dir, ["day"])
-        fresh.unpersist()
+        with message_changes(batch, batch_id, f"{work}/seen") as changes:
+            fresh = changes.filter("sign = 1").drop("sign")
+            ok = F.col("sentence").isNotNull() & F.col("doc_ref").isNotNull()
+            state.append_batch(fresh.filter(ok), lines_dir, ["day"])
+            reason = F.when(F.col("sentence").isNull(), "no_sentence").otherwise("no_document")
+            bad = fresh.filter(~ok).select("msg_id", reason.alias("reason"), "received_at", "day", "batch")
+            state.append_batch(bad, quarantine_dir, ["day"])
+            state.append_batch(changes.filter("sign = -1").select("msg_id", "received_at", "batch"), f"{work}/taken_back")
 
     run_available(read_feed_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
     return lines_dir
 
 
-def running_word_counts(
-    spark: SparkSession,
-    source: str,
-    work: str,
-    file_glob: str | None = None,
-    files_per_batch: int | None = None,
-    buckets: int = 64,
-) -> DataFrame:
-    """Keep a word-count table over every distinct line received, updated per batch.
+def ingested(spark: SparkSession, work: str, table: str = "lines") -> DataFrame:
+    """The ``lines`` or the ``quarantine`` that ``ingest_lines`` keeps in ``work``, as they stand."""
+    reason = [StructField("reason", StringType())]
+    columns = LINE_SCHEMA.fields if table == "lines" else [*TAKEN_BACK_SCHEMA.fields[:2], *reason]
+    lines = state.read_log(spark, f"{work}/{table}", StructType(columns))
+    names = [f.name for f in columns if f.name not in ("day", "batch")]
+    return _standing(lines, state.read_log(spark, f"{work}/taken_back", TAKEN_BACK_SCHEMA)).select(*names)
 
-    The table is bucketed by word; a batch rewrites only the buckets whose
-    words it adds to (see :func:`salience.streaming.state.read_buckets`).
-    """
-    counts_dir, seen_dir = f"{work}/counts", f"{work}/seen"
+
+def _running_counts(
+    spark: SparkSession, source: str, work: str, schema: StructType, file_glob: str | None, files_per_batch: int | None
+) -> DataFrame:
+    by = [c for c in schema.fieldNames() if c not in ("word", "cnt")]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_messages(batch, batch_id, seen_dir)
-        delta = count_tokens(fresh, ()).withColumn("bucket", state.bucket_of("word", buckets)).persist()
-        # At most ``buckets`` values reach the driver.
-        touched = [r[0] for r in delta.select("bucket").distinct().collect()]
-        previous = state.read_buckets(spark, counts_dir, COUNT_SCHEMA, touched, batch_id).withColumn(
-            "bucket", state.bucket_of("word", buckets)
-        )
-        merged = previous.unionByName(delta).groupBy("bucket", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        state.write_buckets(merged.select("word", "cnt", "bucket"), counts_dir, batch_id)
-        delta.unpersist()
-        fresh.unpersist()
+        with message_changes(batch, batch_id, f"{work}/seen", ["sentence", *by]) as changes:
+            state.add_differences(_word_changes(changes, by), f"{work}/counts", schema, "cnt", batch_id)
 
     run_available(read_feed_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
-    return state.read_buckets(spark, counts_dir, COUNT_SCHEMA)
+    return state.read_sums(spark, f"{work}/counts", schema, "cnt")
+
+
+def running_word_counts(
+    spark: SparkSession, source: str, work: str, file_glob: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep a word-count table over every distinct line received, updated per batch."""
+    return _running_counts(spark, source, work, COUNT_SCHEMA, file_glob, files_per_batch)
+
+
+def running_collection_word_counts(
+    spark: SparkSession, source: str, work: str, file_glob: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the word counts of each collection, as summaries of a live feed need them."""
+    return _running_counts(spark, source, work, COLLECTION_COUNT_SCHEMA, file_glob, files_per_batch)
 
 
 def _advance_watermark(spark: SparkSession, base: str, batch_id: int, batch: DataFrame):
@@ -203,6 +247,16 @@ def _advance_watermark(spark: SparkSession, base: str, batch_id: int, batch: Dat
     return state.read_version(spark, base, batch_id, WATERMARK_SCHEMA).first()["watermark"]
 
 
+def _window_changes(changes: DataFrame, lateness: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Changes on time and late ones, with the ``window_start`` and ``closes`` of their hour."""
+    placed = changes.withColumn("window_start", utc_hour_start()).withColumn("closes", _hour_closes(lateness))
+    return placed.filter("received_at < closes"), placed.filter("received_at >= closes")
+
+
+def _hour_closes(lateness: timedelta) -> F.Column:
+    return F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+
+
 def hourly_word_counts(
     spark: SparkSession,
     source: str,
@@ -214,52 +268,49 @@ def hourly_word_counts(
     """Word counts per UTC hour of emission, closing each hour after ``lateness``.
 
     Returns ``(counts, late)``: the counts of every hour (closed hours as
-    emitted, hours still open at the end of the input as they stand), and
-    the late lines sent to the side table.
+    emitted, with any later correction, and hours still open at the end of the
+    input as they stand), and the late lines sent to the side table.
     """
-    open_dir, closed_dir, late_dir = f"{work}/open", f"{work}/closed", f"{work}/late"
-    mark_dir, seen_dir = f"{work}/watermark", f"{work}/seen"
-    allowed = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+    open_dir, closed_dir = f"{work}/open", f"{work}/closed"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        messages = new_messages(batch, batch_id, seen_dir)
-        fresh = messages.withColumn("window_start", utc_hour_start())
-        closes = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + allowed
-        late = fresh.filter(F.col("received_at") >= closes)
-        state.append_batch(
-            late.select("msg_id", "window_start", "emitted_at", "received_at", "batch"), late_dir
-        )
-        on_time = fresh.filter(F.col("received_at") < closes)
-        delta = count_tokens(on_time, ["window_start"])
-        previous = state.read_version(spark, open_dir, batch_id - 1, HOUR_COUNT_SCHEMA)
-        merged = previous.unionByName(delta).groupBy("window_start", "word").agg(
-            F.sum("cnt").cast("bigint").alias("cnt")
-        )
-        limit = _advance_watermark(spark, mark_dir, batch_id, batch)
-        ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + allowed
-        is_closed = F.lit(False) if limit is None else ends <= F.lit(limit)
-        state.append_batch(
-            merged.filter(is_closed).select("window_start", "word", "cnt", F.lit(batch_id).cast("bigint").alias("batch")),
-            closed_dir,
-        )
-        state.write_version(merged.filter(~is_closed), open_dir, batch_id)
-        messages.unpersist()
+        with message_changes(batch, batch_id, f"{work}/seen", ["sentence", "emitted_at"]) as changes:
+            on_time, late = _window_changes(changes, lateness)
+            state.add_differences(late, f"{work}/late", LATE_SCHEMA, "sign", batch_id)
+            previous = state.read_version(spark, open_dir, batch_id - 1, HOUR_COUNT_SCHEMA)
+            merged = previous.unionByName(_word_changes(on_time, ["window_start"])).groupBy("window_start", "word").agg(
+                F.sum("cnt").alias("cnt")
+            ).filter("cnt <> 0")
+            limit = _advance_watermark(spark, f"{work}/watermark", batch_id, batch)
+            is_closed = F.lit(False) if limit is None else _hour_closes(lateness) <= F.lit(limit)
+            # An hour is emitted whole when it closes; what changes it later is emitted as a difference.
+            state.append_batch(merged.filter(is_closed).withColumn("batch", F.lit(batch_id).cast("bigint")), closed_dir)
+            state.write_version(merged.filter(~is_closed), open_dir, batch_id)
 
     run_available(read_feed_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
-    closed = state.read_log(spark, closed_dir, StructType([*HOUR_COUNT_SCHEMA.fields, StructField("batch", LongType())]))
-    still_open = state.latest_version(spark, open_dir, HOUR_COUNT_SCHEMA)
-    counts = closed.select("window_start", "word", "cnt").unionByName(still_open)
-    late_schema = StructType(
-        [
-            StructField("msg_id", LongType()),
-            StructField("window_start", TimestampType()),
-            StructField("emitted_at", TimestampType()),
-            StructField("received_at", TimestampType()),
-            StructField("batch", LongType()),
-        ]
-    )
-    late = state.read_log(spark, late_dir, late_schema).drop("batch")
-    return counts, late
+    closed = state.read_log(spark, closed_dir, HOUR_COUNT_SCHEMA).select(*HOUR_COUNT_SCHEMA.fieldNames())
+    counts = closed.unionByName(state.latest_version(spark, open_dir, HOUR_COUNT_SCHEMA))
+    counts = counts.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt")).filter("cnt <> 0")
+    return counts, state.read_sums(spark, f"{work}/late", LATE_SCHEMA, "sign").drop("sign")
+
+
+def late_lines(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    lateness: timedelta = DEFAULT_LATENESS,
+    file_glob: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The lines that come too late for their hour, without counting any words."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with message_changes(batch, batch_id, f"{work}/seen", ["emitted_at"]) as changes:
+            _, late = _window_changes(changes, lateness)
+            state.add_differences(late, f"{work}/late", LATE_SCHEMA, "sign", batch_id)
+
+    run_available(read_feed_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
+    return state.read_sums(spark, f"{work}/late", LATE_SCHEMA, "sign").drop("sign")
 
 
 def _daily_job(
@@ -272,44 +323,52 @@ def _daily_job(
     file_glob: str | None,
     files_per_batch: int | None,
 ) -> DataFrame:
-    """Collect each UTC day's on-time lines; when the day closes, ``emit`` its result once."""
-    lines_dir, out_dir, mark_dir, seen_dir = f"{work}/lines", f"{work}/out", f"{work}/watermark", f"{work}/seen"
+    """Collect each UTC day's on-time lines; when the day closes, ``emit`` its result.
+
+    A delivery that changes the lines of a day emitted before has it emitted
+    again, in place of the earlier result.
+    """
+    lines_dir, out_dir, emitted_dir, back_dir = f"{work}/lines", f"{work}/out", f"{work}/emitted", f"{work}/taken_back"
     allowed = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+    closes = F.timestamp_micros((F.unix_date("day").cast("bigint") + 1) * F.lit(86_400_000_000)) + allowed
+    emitted_schema = StructType([StructField("day", DateType()), BATCH])
 
-    def closes(day_col: str = "day") -> F.Column:
-        end = F.timestamp_micros(
-            (F.unix_date(F.col(day_col)).cast("bigint") + 1) * F.lit(86_400_000_000)
-        )
-        return end + allowed
+    def lines_of(days: list, upto: int) -> DataFrame:
+        lines = state.read_log(spark, lines_dir, DAY_LINE_SCHEMA).filter(F.col("day").isin(days) & (F.col("batch") <= upto))
+        back = state.read_log(spark, back_dir, TAKEN_BACK_SCHEMA).filter(F.col("batch") <= upto)
+        return _standing(lines, back).select("msg_id", "sentence", "day")
 
-    out_with_batch = StructType([*out_schema.fields, StructField("batch", LongType())])
+    def emitted_before(batch_id: int) -> set[str]:
+        log = state.read_log(spark, emitted_dir, emitted_schema).filter(F.col("batch") < batch_id)
+        return {str(r["day"]) for r in log.select("day").distinct().collect()}  # one row per day
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_messages(batch, batch_id, seen_dir)
-        on_time = fresh.filter(F.col("received_at") < closes())
-        state.append_batch(on_time.select("msg_id", "sentence", "day", "batch"), lines_dir, ["day"])
-        fresh.unpersist()
-        limit = _advance_watermark(spark, mark_dir, batch_id, batch)
+        number = F.lit(batch_id).cast("bigint").alias("batch")
+        with message_changes(batch, batch_id, f"{work}/seen", ["emitted_at"]) as changes:
+            on_time = changes.filter(F.col("received_at") < closes)
+            state.append_batch(on_time.filter("sign = 1").select(*DAY_LINE_SCHEMA.fieldNames()), lines_dir, ["day"])
+            state.append_batch(on_time.filter("sign = -1").select("msg_id", "received_at", "batch"), back_dir)
+            changed = {str(r["day"]) for r in on_time.select("day").distinct().collect()}
+        limit = _advance_watermark(spark, f"{work}/watermark", batch_id, batch)
         if limit is None:
             return
         # Day folders are listed, not scanned: one entry per day.
-        emitted = set(_days(spark, out_dir))
-        waiting = [d for d in _days(spark, lines_dir) if d not in emitted]
-        if waiting:
-            kept = state.read_log(spark, lines_dir, DAY_LINE_SCHEMA).filter(
-                F.col("day").isin(waiting) & (F.col("batch") <= batch_id)
-            )
-            ready = kept.filter(closes() <= F.lit(limit))
-            result = emit(ready).withColumn("batch", F.lit(batch_id).cast("bigint"))
-            state.append_batch(result, out_dir, ["day"])
+        before = emitted_before(batch_id)
+        days = [d for d in _days(spark, lines_dir) if d not in before or d in changed]
+        closed = spark.createDataFrame([(d,) for d in days], "day string").select(F.to_date("day").alias("day"))
+        closed = [r["day"] for r in closed.filter(closes <= F.lit(limit)).collect()]
+        if closed:
+            state.append_batch(emit(lines_of(closed, batch_id)).withColumn("batch", number), out_dir, ["day"])
+            done = spark.createDataFrame([(d,) for d in closed], "day date").withColumn("batch", number)
+            state.append_batch(done, emitted_dir)
 
     run_available(read_feed_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
-    done = state.read_log(spark, out_dir, out_with_batch).drop("batch")
-    emitted = set(_days(spark, out_dir))
+    last = state.read_log(spark, emitted_dir, emitted_schema).groupBy("day").agg(F.max("batch").alias("batch"))
+    done = state.read_log(spark, out_dir, StructType([*out_schema.fields, BATCH])).join(F.broadcast(last), ["day", "batch"])
     # Days still open when the input ends are reported as they stand.
-    pending_days = [d for d in _days(spark, lines_dir) if d not in emitted]
-    pending = state.read_log(spark, lines_dir, DAY_LINE_SCHEMA).filter(F.col("day").isin(pending_days))
-    return done.unionByName(emit(pending).select(*out_schema.fieldNames()))
+    pending = sorted(set(_days(spark, lines_dir)) - emitted_before(1 << 62))
+    names = out_schema.fieldNames()
+    return done.select(*names).unionByName(emit(lines_of(pending, 1 << 62)).select(*names))
 
 
 def daily_summaries(
@@ -364,5 +423,8 @@ __all__ = [
     "daily_top_words",
     "hourly_word_counts",
     "ingest_lines",
+    "ingested",
+    "late_lines",
+    "running_collection_word_counts",
     "running_word_counts",
 ]

@@ -7,7 +7,9 @@ table written here is keyed by that id and overwritten on replay:
 * a *versioned* table keeps one immutable version per batch; batch K reads
   version K-1 and writes version K, so replaying K recomputes the same rows;
 * a *partition log* appends rows under ``batch=<K>`` partitions, written with
-  dynamic partition overwrite, so replaying K replaces exactly its own rows.
+  dynamic partition overwrite, so replaying K replaces exactly its own rows;
+* a table of *sums* appends the differences of each batch and now and then adds
+  them up, so a batch writes what it changes and not the whole table.
 
 Folders are created and listed through the Hadoop FileSystem API, so the
 same code runs on a local disk, HDFS or an object store.
@@ -18,7 +20,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,10 +86,37 @@ def read_log(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(base)
 
 
+def add_differences(
+    df: DataFrame, base: str, schema: StructType, value: str, batch_id: int, merge_every: int = 16
+) -> None:
+    """Add the ``value`` of each key of ``df`` (``schema``) to a table of sums, as batch ``batch_id``.
+
+    Every ``merge_every`` batches the table is added up into one version, which
+    later reads start from.
+    """
+    spark = df.sparkSession
+    append_batch(df.select(*schema.fieldNames()).withColumn("batch", F.lit(batch_id).cast("bigint")), f"{base}/changes")
+    if batch_id % merge_every == merge_every - 1:
+        write_version(read_sums(spark, base, schema, value, batch_id), f"{base}/merged", batch_id)
+
+
+def read_sums(
+    spark: SparkSession, base: str, schema: StructType, value: str, upto: int | None = None
+) -> DataFrame:
+    """The sums other than 0 after batch ``upto`` (the last one when None)."""
+    merged = [int(n[2:]) for n in subfolders(spark, f"{base}/merged") if path_exists(spark, f"{base}/merged/{n}/_SUCCESS")]
+    start = max((b for b in merged if upto is None or b < upto), default=-1)
+    changes = read_log(spark, f"{base}/changes", StructType([*schema.fields, StructField("batch", LongType())]))
+    changes = changes.filter(F.col("batch") > start)
+    if upto is not None:
+        changes = changes.filter(F.col("batch") <= upto)
+    rows = read_version(spark, f"{base}/merged", start, schema).unionByName(changes.drop("batch"))
+    keys = [c for c in schema.fieldNames() if c != value]
+    return rows.groupBy(*keys).agg(F.sum(value).alias(value)).filter(F.col(value) != 0)
+
+
 def bucket_of(col: str, buckets: int):
     """Hash bucket of a key column, for tables rewritten one bucket at a time."""
-    from pyspark.sql import functions as F
-
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
@@ -126,6 +156,4 @@ def read_buckets(
 
 def write_buckets(df: DataFrame, base: str, batch_id: int) -> None:
     """Write the new versions of the buckets in ``df`` (it has a ``bucket`` column)."""
-    from pyspark.sql import functions as F
-
     append_batch(df.withColumn("batch", F.lit(batch_id).cast("bigint")), base, ["bucket"])

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from salience.plans import streams
 from salience.plans.feed import quarantine_line_feed
-from salience.streaming import articles, feed
+from salience.streaming import articles, feed, state
 from salience.streaming.articles import REVISION_SCHEMA
 from salience.streaming.feed import FEED_SCHEMA
 
@@ -114,3 +116,56 @@ def test_streams_read_a_table_of_part_files(spark, sf001, scratch):
 def test_quarantine_of_a_clean_feed_is_empty(spark, scratch):
     write_file(spark, [msg(1, "the cat sat")], FEED_SCHEMA, scratch, "line_feed.parquet")
     assert quarantine_line_feed(spark, scratch).collect() == []
+
+
+def _redelivered() -> list[tuple]:
+    """Made-up deliveries, many of them repeated with other texts, times, documents or collections."""
+    draw = random.Random(11)
+    rows = []
+    for msg_id in range(120):
+        emitted = T0 + dt.timedelta(hours=draw.randint(0, 60))
+        for _ in range(draw.choice([1, 1, 2, 3])):
+            text = draw.choice([None, "", "The cat.", "a dog", f"cat {msg_id}", "dog cat the", "the, the!"])
+            sent = emitted + dt.timedelta(hours=draw.choice([0, 0, 0, 1, 30]))
+            arrived = sent + dt.timedelta(minutes=draw.choice([1, 7, 170, 185, 2000]), seconds=len(rows))
+            rows.append((msg_id, draw.choice(["wire", "web"]), draw.choice(["d/1", "d/2", None]), 1, text, "en", sent, arrived))
+    draw.shuffle(rows)
+    return rows
+
+
+JOBS = {
+    "lines": lambda s, src, work, **kw: (feed.ingest_lines(s, src, work, **kw), feed.ingested(s, work))[1],
+    "invalid lines": lambda s, src, work, **kw: (feed.ingest_lines(s, src, work, **kw), feed.ingested(s, work, "quarantine"))[1],
+    "word counts": feed.running_word_counts,
+    "collection counts": feed.running_collection_word_counts,
+    "hourly counts": lambda *a, **kw: feed.hourly_word_counts(*a, **kw)[0],
+    "late lines": feed.late_lines,
+    "daily summaries": feed.daily_summaries,
+    "daily words": feed.daily_top_words,
+}
+
+
+@pytest.mark.parametrize("job", sorted(JOBS))
+def test_batches_do_not_matter(spark, scratch, job):
+    """Deliveries in any order, over several batches and a restart, give what one batch gives."""
+    rows = _redelivered()
+    whole, parts, work = (os.path.join(scratch, name) for name in ("whole", "parts", "work"))
+    write_file(spark, rows, FEED_SCHEMA, whole, "all.parquet")
+    want = JOBS[job](spark, whole, os.path.join(scratch, "once"), file_glob="*.parquet")
+    for files in [(0, 1), (2,)]:
+        for k in files:
+            write_file(spark, rows[k::3], FEED_SCHEMA, parts, f"b{k}.parquet")
+        got = JOBS[job](spark, parts, work, file_glob="*.parquet", files_per_batch=1)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
+def test_sums_are_merged_now_and_then(spark, scratch):
+    schema = "word string, cnt long"
+    kinds = spark.createDataFrame([], schema).schema
+    for batch in range(5):
+        rows = [("all", 1), ("once", 1 if batch == 1 else 0), ("gone", [1, 0, -1, 0, 0][batch])]
+        state.add_differences(spark.createDataFrame(rows, schema), scratch, kinds, "cnt", batch, merge_every=2)
+        state.add_differences(spark.createDataFrame(rows, schema), scratch, kinds, "cnt", batch, merge_every=2)  # replayed
+    assert state.subfolders(spark, f"{scratch}/merged") == ["v=000000000001", "v=000000000003"]
+    assert {r.word: r.cnt for r in state.read_sums(spark, scratch, kinds, "cnt").collect()} == {"all": 5, "once": 1}
+    assert {r.word: r.cnt for r in state.read_sums(spark, scratch, kinds, "cnt", 1).collect()} == {"all": 2, "once": 1, "gone": 1}
