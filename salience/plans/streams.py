@@ -75,3 +75,9 @@ def article_word_counts_incremental(spark: SparkSession, tables_dir: str) -> Dat
         spark, tables_dir, fresh_dir(spark, "article-counts"), file_glob=REVISIONS
     )
     return counts.select("word", F.col("cnt").cast("bigint"))
+
+
+def article_summaries_incremental(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Stream the revision log, summarizing only the articles that each batch changes."""
+    out = articles.maintain_summaries(spark, tables_dir, fresh_dir(spark, "article-summaries"), n, file_glob=REVISIONS)
+    return out.select("article_id", "rank", "line_no", "score", "sentence")

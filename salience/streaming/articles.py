@@ -22,12 +22,13 @@ empty version is still found.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from salience.operators.counting import count_tokens
 from salience.operators.lines import split_lines
+from salience.plans.summarize import summarize_per_group
 from salience.sources.articles import latest_revisions, revision_order
 from salience.streaming import state
 from salience.streaming.feed import run_available
@@ -135,3 +136,60 @@ def maintain_articles(
     current = snapshot.filter(F.col("change") != "delete").drop("change")
     counts = state.read_buckets(spark, counts_dir, COUNT_SCHEMA).filter(F.col("word").isNotNull())
     return current, counts
+
+
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("article_id", LongType()),
+        StructField("changed_at", TimestampType()),
+        StructField("rev_id", LongType()),
+        StructField("rank", IntegerType()),
+        StructField("line_no", IntegerType()),
+        StructField("score", LongType()),
+        StructField("sentence", StringType()),
+    ]
+)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """The summary rows of each article's latest revision."""
+    latest = F.max(revision_order()).over(Window.partitionBy("article_id"))
+    return rows.withColumn("_latest", latest).filter(revision_order() == F.col("_latest")).drop("_latest")
+
+
+def maintain_summaries(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    n: int = 3,
+    file_glob: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the ``n`` best lines of every current article while revisions stream in.
+
+    A batch summarizes only the articles for which it has a later revision than the
+    stored one, and appends their new summaries, which replace the old ones for
+    readers. An article that is deleted or has no lines leaves one row without a
+    rank, which tells what revision was applied last; readers leave it out.
+    """
+    base, columns = f"{work}/summaries", REVISION_SCHEMA.fieldNames()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        incoming = latest_revisions(batch.select(*columns)).select(*columns).persist()
+        stored = state.read_merged(spark, base, SUMMARY_SCHEMA, lambda rows: rows, batch_id - 1)
+        applied = stored.join(incoming.select("article_id"), "article_id", "left_semi").groupBy("article_id").agg(
+            F.max(revision_order()).alias("applied")
+        )
+        newer = incoming.join(applied, "article_id", "left").filter(
+            F.col("applied").isNull() | (revision_order() > F.col("applied"))
+        )
+        lines = split_lines(newer.filter(F.col("change") != "delete").select("article_id", "body"), "body")
+        best = summarize_per_group(
+            lines, ["article_id", "line_no"], ["article_id"], n, order_ids=["line_no"], null_groups=False
+        )
+        rows = newer.select("article_id", "changed_at", "rev_id").join(best, "article_id", "left")
+        state.append_changes(rows, base, SUMMARY_SCHEMA, _newest, batch_id)
+        incoming.unpersist()
+
+    run_available(read_revision_stream(spark, source, file_glob, files_per_batch), process, f"{work}/checkpoint")
+    return state.read_merged(spark, base, SUMMARY_SCHEMA, _newest).filter(F.col("rank").isNotNull())

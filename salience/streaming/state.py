@@ -8,8 +8,9 @@ table written here is keyed by that id and overwritten on replay:
   version K-1 and writes version K, so replaying K recomputes the same rows;
 * a *partition log* appends rows under ``batch=<K>`` partitions, written with
   dynamic partition overwrite, so replaying K replaces exactly its own rows;
-* a table of *sums* appends the differences of each batch and now and then adds
-  them up, so a batch writes what it changes and not the whole table.
+* a *table of changes* appends what each batch changes and now and then merges
+  it (sums of differences, or the newest rows of a key), so a batch doesn't
+  write the whole table.
 
 Folders are created and listed through the Hadoop FileSystem API, so the
 same code runs on a local disk, HDFS or an object store.
@@ -17,7 +18,7 @@ same code runs on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,33 +87,48 @@ def read_log(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(base)
 
 
-def add_differences(
-    df: DataFrame, base: str, schema: StructType, value: str, batch_id: int, merge_every: int = 16
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def append_changes(
+    df: DataFrame, base: str, schema: StructType, merge: Merge, batch_id: int, merge_every: int = 16
 ) -> None:
-    """Add the ``value`` of each key of ``df`` (``schema``) to a table of sums, as batch ``batch_id``.
+    """Append the rows of batch ``batch_id`` to a table whose state is ``merge`` of all its rows.
 
-    Every ``merge_every`` batches the table is added up into one version, which
-    later reads start from.
+    Every ``merge_every`` batches the table is merged into one version, which
+    later reads start from. Merging merged rows again must change nothing.
     """
-    spark = df.sparkSession
     append_batch(df.select(*schema.fieldNames()).withColumn("batch", F.lit(batch_id).cast("bigint")), f"{base}/changes")
     if batch_id % merge_every == merge_every - 1:
-        write_version(read_sums(spark, base, schema, value, batch_id), f"{base}/merged", batch_id)
+        write_version(read_merged(df.sparkSession, base, schema, merge, batch_id), f"{base}/merged", batch_id)
 
 
-def read_sums(
-    spark: SparkSession, base: str, schema: StructType, value: str, upto: int | None = None
-) -> DataFrame:
-    """The sums other than 0 after batch ``upto`` (the last one when None)."""
+def read_merged(spark: SparkSession, base: str, schema: StructType, merge: Merge, upto: int | None = None) -> DataFrame:
+    """The state of such a table after batch ``upto`` (the last one when None)."""
     merged = [int(n[2:]) for n in subfolders(spark, f"{base}/merged") if path_exists(spark, f"{base}/merged/{n}/_SUCCESS")]
     start = max((b for b in merged if upto is None or b < upto), default=-1)
     changes = read_log(spark, f"{base}/changes", StructType([*schema.fields, StructField("batch", LongType())]))
     changes = changes.filter(F.col("batch") > start)
     if upto is not None:
         changes = changes.filter(F.col("batch") <= upto)
-    rows = read_version(spark, f"{base}/merged", start, schema).unionByName(changes.drop("batch"))
+    return merge(read_version(spark, f"{base}/merged", start, schema).unionByName(changes.drop("batch")))
+
+
+def _summed(schema: StructType, value: str) -> Merge:
     keys = [c for c in schema.fieldNames() if c != value]
-    return rows.groupBy(*keys).agg(F.sum(value).alias(value)).filter(F.col(value) != 0)
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).alias(value)).filter(F.col(value) != 0)
+
+
+def add_differences(
+    df: DataFrame, base: str, schema: StructType, value: str, batch_id: int, merge_every: int = 16
+) -> None:
+    """Add the ``value`` of each key of ``df`` (``schema``) to a table of sums, as batch ``batch_id``."""
+    append_changes(df, base, schema, _summed(schema, value), batch_id, merge_every)
+
+
+def read_sums(spark: SparkSession, base: str, schema: StructType, value: str, upto: int | None = None) -> DataFrame:
+    """The sums other than 0 after batch ``upto`` (the last one when None)."""
+    return read_merged(spark, base, schema, _summed(schema, value), upto)
 
 
 def bucket_of(col: str, buckets: int):
