@@ -52,3 +52,16 @@ CROSS_CORPUS_SUMMARY_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY score DESC, msg_id) AS INTEGER) AS rank, msg_id, score, sentence "
     "FROM sc QUALIFY rank <= 10"
 )
+
+SUMMARY_QUALITY_SQL = (
+    f"WITH {_LINES}, {R.scored('lines', 'article_id, line_no', by='article_id')}, "
+    "best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY score DESC, line_no) <= 3), "
+    f"chosen AS (SELECT article_id, w AS word, count(*) AS c FROM (SELECT article_id, unnest({R.counted_words('sentence')}) "
+    "AS w FROM best) GROUP BY ALL), "
+    "f AS (SELECT article_id, cnt, coalesce(c, 0) AS c, sum(cnt) OVER (PARTITION BY article_id) AS n, "
+    "sum(coalesce(c, 0)) OVER (PARTITION BY article_id) AS m FROM counts LEFT JOIN chosen USING (article_id, word)), "
+    "g AS (SELECT *, cnt / n AS p, CASE WHEN m > 0 THEN c / m ELSE 0 END AS q FROM f) "
+    "SELECT article_id, CAST(n AS BIGINT) AS words, CAST(m AS BIGINT) AS summary_words, CASE WHEN m = 0 THEN 1.0 ELSE "
+    "sum(p * log2(2 * p / (p + q)) + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE 0 END) / 2 END AS divergence "
+    "FROM g GROUP BY article_id, n, m"
+)

@@ -95,3 +95,18 @@ CONVERSATION_SUMMARIES_SQL = (
     + " SELECT conv_id, CAST(row_number() OVER (PARTITION BY conv_id ORDER BY score DESC, turn, line_no, sentence) "
     "AS INTEGER) AS rank, turn, role, line_no, score, sentence FROM scored QUALIFY rank <= 3"
 )
+
+ALL_RUNS_WITH_COUNT_FILES_SQL = (
+    f"WITH {_LINES.replace('lines AS (', 'all_lines AS (')}, parsed AS ({R.count_fields()}), "
+    "runs AS (SELECT run_id, input_path, counts_file, CAST(n_arg AS INTEGER) AS n FROM summary_runs "
+    "WHERE regexp_full_match(n_arg, '[+-]?[0-9]+') AND TRY_CAST(n_arg AS INTEGER) IS NOT NULL "
+    "AND counts_file IN (SELECT path FROM count_lines)), "
+    "bad AS (SELECT path, min(line_no) AS first_bad FROM parsed WHERE reason IS NOT NULL GROUP BY path), "
+    "saved AS (SELECT path, word, arg_max(cnt, line_no) AS cnt FROM parsed LEFT JOIN bad USING (path) "
+    "WHERE reason IS NULL AND line_no < coalesce(first_bad, 2147483647) GROUP BY path, word), "
+    "supplied AS (SELECT run_id, word, cnt FROM runs JOIN saved ON counts_file = path), "
+    "lines AS (SELECT r.run_id, r.n, l.* FROM runs r JOIN all_lines l ON r.input_path IN (l.folder, l.folder || l.name)), "
+    f"{R.scored('lines', 'run_id, file_id, line_no', by='run_id', counts='supplied')} "
+    "SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY score DESC, name, file_id, line_no) AS INTEGER) "
+    "AS rank, file_id, name, line_no, score, sentence FROM scored QUALIFY n < 0 OR rank <= n"
+)

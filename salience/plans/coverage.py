@@ -23,10 +23,8 @@ from salience.operators.ranking import top_n_per_group
 from salience.operators.scoring import lookup_word_counts
 from salience.plans.workspace import checkpointed
 
-SHORT_LIST = 50
 
-
-def _choose(ids: list[str], keep: list[str]):
+def _choose(ids: list[str], keep: list[str], short_list: int):
     """Choose lines of one group's short list; the last line of a full list is the best of those outside."""
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
@@ -37,7 +35,7 @@ def _choose(ids: list[str], keep: list[str]):
             line = tuple(row[: len(ids)])
             places[line] = row[-3]
             words.setdefault(line, {})[row[-2]] = row[-1]
-        outside = next((line for line, place in places.items() if place > SHORT_LIST), None)
+        outside = next((line for line, place in places.items() if place > short_list), None)
         bound = None if outside is None else (-sum(words.pop(outside).values()), outside)
         chosen = []
         while words and len(chosen) < left:
@@ -58,7 +56,7 @@ def _choose(ids: list[str], keep: list[str]):
 
 
 def summarize_by_coverage(
-    lines: DataFrame, ids: Sequence[str], by: Sequence[str], n: int = 5, col: str = "sentence"
+    lines: DataFrame, ids: Sequence[str], by: Sequence[str], n: int = 5, col: str = "sentence", short_list: int = 50
 ) -> DataFrame:
     """At most ``n`` lines of every group of ``by`` that together cover its most frequent words.
 
@@ -66,7 +64,8 @@ def summarize_by_coverage(
     line chosen before has (0 for tokens that are no counted word). The largest gain
     is chosen next, ties by the smallest ``ids`` (never null), until ``n`` lines are
     chosen or no line has a gain. Returns ``(*by, *ids, gain, rank, col)`` with
-    ``rank`` in order of choice. Null group values form their own group.
+    ``rank`` in order of choice. Null group values form their own group. ``short_list``
+    is how many lines of a group one task looks at; it doesn't change the result.
     """
     ids, by = list(ids), list(by)
     if n < 0:
@@ -91,7 +90,7 @@ def summarize_by_coverage(
             rest = known.join(covered, same(known, covered, [*by, "word"]), "left_anti")
             counted = chosen.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.count("*").alias("_done"))
         gains = rest.groupBy(*by, *ids).agg(F.sum("cnt").alias("_gain"))
-        best = top_n_per_group(gains, by, SHORT_LIST + 1, [F.desc("_gain"), *ids], "_place")
+        best = top_n_per_group(gains, by, short_list + 1, [F.desc("_gain"), *ids], "_place")
         if counted is not None:
             best = best.join(counted, same(best, counted, by), "left").withColumn(
                 "_left", n - F.coalesce("_done", F.lit(0))
@@ -100,7 +99,7 @@ def summarize_by_coverage(
             best = best.withColumn("_left", F.lit(n))
         best = best.select(*[F.col(c).alias(f"_{c}") for c in [*by, *ids]], "_place", "_left")
         short = rest.join(best, same(rest, best, [*by, *ids])).select(*by, *ids, "word", "cnt", "_place", "_left")
-        new = short.groupBy(*by).applyInPandas(_choose(ids, by), f"{group_kinds}, gain bigint, _turn int")
+        new = short.groupBy(*by).applyInPandas(_choose(ids, by, short_list), f"{group_kinds}, gain bigint, _turn int")
         new = checkpointed(new.withColumn("_pass", F.lit(passes)))
         if new.isEmpty():
             break

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salience.functions.text import counted_words
+from salience.operators.bursts import word_bursts
+from salience.operators.collocations import collocations
 from salience.operators.counting import count_tokens, word_count
+from salience.operators.phrases import find_phrases, write_phrase_index
 from salience.operators.ranking import positions, top_n_per_group
 from salience.operators.scoring import line_scores, lookup_word_counts
 from salience.plans.coverage import summarize_by_coverage
 from salience.plans.summarize import summarize, summarize_per_group, summarize_with_counts
 from salience.plans.workspace import fresh_dir
-from salience.sources.feed import distinct_messages, feed_lines
+from salience.sources.feed import distinct_messages, feed_lines, utc_day
 from salience.sources.tables import read_table
 
 INT32_MAX = 2_147_483_647
@@ -227,3 +230,27 @@ def summary_from_sampled_counts(
     )
     out = summarize_with_counts(lines, scaled, ["msg_id"], n)
     return out.select("rank", "msg_id", "score", "sentence")
+
+
+def collocations_per_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed expressions of every collection: neighbouring words that go together beyond chance."""
+    return collocations(feed_lines(spark, tables_dir, ["collection", "sentence"]), ["collection"])
+
+
+def feed_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each word of the feed was in the news, by UTC day of emission."""
+    lines = feed_lines(spark, tables_dir, ["emitted_at", "sentence"])
+    return word_bursts(lines.select(utc_day("emitted_at").alias("day"), "sentence"))
+
+
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the feed, then find in it how the titles of articles begin.
+
+    Searched are the first two and the first three words of every title.
+    """
+    path = fresh_dir(spark, "phrase-index")
+    write_phrase_index(feed_lines(spark, tables_dir, ["sentence"]), "msg_id", path)
+    titles = read_table(spark, tables_dir, "article_revisions", ["title"]).select(counted_words("title").alias("title"))
+    starts = titles.select("title", F.explode(F.array(F.lit(2), F.lit(3))).alias("n"))
+    starts = starts.filter(F.size("title") >= F.col("n")).select(F.slice("title", F.lit(1), F.col("n")).alias("words"))
+    return find_phrases(spark, path, starts).withColumnRenamed("line", "msg_id")

@@ -154,3 +154,27 @@ def _coverage(n: int) -> str:
 
 
 NONREDUNDANT_SUMMARIES_SQL = _coverage(5)
+
+_WORDS = _FIRST + f", texts AS (SELECT msg_id, collection, {R.counted_words('sentence')} AS w FROM msgs)"
+
+COLLOCATIONS_SQL = (
+    f"WITH {_WORDS}, pairs AS (SELECT collection, w[i] AS first_word, w[i + 1] AS second_word, count(*) AS cnt FROM "
+    "(SELECT collection, w, unnest(range(1, len(w))) AS i FROM texts) GROUP BY ALL), "
+    "t AS (SELECT *, CAST(sum(cnt) OVER (PARTITION BY collection, first_word) AS DOUBLE) AS r, "
+    "CAST(sum(cnt) OVER (PARTITION BY collection, second_word) AS DOUBLE) AS c, "
+    "CAST(sum(cnt) OVER (PARTITION BY collection) AS DOUBLE) AS n FROM pairs), "
+    "cells AS (SELECT *, unnest([{'o': cnt, 'e': r * c / n}, {'o': r - cnt, 'e': r * (n - c) / n}, "
+    "{'o': c - cnt, 'e': (n - r) * c / n}, {'o': n - r - c + cnt, 'e': (n - r) * (n - c) / n}]) AS cell FROM t "
+    "WHERE cnt >= 3 AND cnt > r * c / n) "
+    "SELECT collection, first_word, second_word, cnt, "
+    "2 * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(cell.o / cell.e) ELSE 0 END) AS g2 FROM cells "
+    "GROUP BY ALL HAVING g2 >= 10.83"
+)
+
+TITLE_STARTS_SQL = (
+    f"WITH {_WORDS}, titles AS (SELECT DISTINCT {R.counted_words('title')} AS t FROM article_revisions), "
+    "searches AS (SELECT DISTINCT t[1:n] AS s FROM titles, (SELECT unnest([2, 3]) AS n) WHERE len(t) >= n), "
+    "places AS (SELECT msg_id, w, unnest(range(1, len(w))) AS i FROM texts) "
+    "SELECT array_to_string(s, ' ') AS phrase, msg_id, CAST(i - 1 AS INTEGER) AS position FROM places "
+    "JOIN searches ON w[i] = s[1] AND w[i + 1] = s[2] WHERE w[i:i + len(s) - 1] = s"
+)

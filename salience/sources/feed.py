@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salience.sources.tables import read_table
@@ -47,3 +47,8 @@ def feed_lines(
     cols = ["msg_id", *[c for c in columns if c != "msg_id"]]
     raw = read_table(spark, tables_dir, "line_feed", [*cols, "received_at"] if "received_at" not in cols else cols)
     return distinct_messages(raw, cols)
+
+
+def utc_day(ts: str = "emitted_at") -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -48,7 +48,7 @@ from salience.functions.text import counted_words
 from salience.operators.counting import count_tokens
 from salience.operators.ranking import top_n_per_group
 from salience.plans.summarize import summarize_per_group
-from salience.sources.feed import FEED_COLUMNS, distinct_messages
+from salience.sources.feed import FEED_COLUMNS, distinct_messages, utc_day
 from salience.streaming import state
 
 FEED_SCHEMA = StructType(
@@ -102,11 +102,6 @@ def _days(spark: SparkSession, base: str) -> list[str]:
     return [n[4:] for n in state.subfolders(spark, base) if n.startswith("day=")]
 
 
-def utc_day(ts: str = "emitted_at") -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def utc_hour_start(ts: str = "emitted_at") -> F.Column:
     """The start of the UTC hour holding a timestamp."""
     return F.timestamp_micros(

@@ -22,7 +22,7 @@ def duckdb_rows(tables_dir: str, sql: str, tables: list[str]) -> tuple[list[str]
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,11 +36,17 @@ def assert_same_rows(df, tables_dir: str, sql: str, tables: list[str]) -> None:
     """The Spark DataFrame and the DuckDB statement return the same multiset of rows."""
     cols, expected = duckdb_rows(tables_dir, sql, tables)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
-    want = Counter(tuple(_norm(v) for v in r) for r in expected)
-    missing = want - got
-    extra = got - want
+    got, want = ([tuple(_norm(v) for v in r) for r in rows] for rows in (df.collect(), expected))
+    exact_got, exact_want = (Counter(tuple(v for v in r if not isinstance(v, float)) for r in rows) for rows in (got, want))
+    missing = exact_want - exact_got
+    extra = exact_got - exact_want
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+    def order(row):
+        return [str(v) for v in row if not isinstance(v, float)], [v for v in row if isinstance(v, float)]
+
+    # Rows agree but for their floating-point numbers, which are compared in a fixed order.
+    for a, b in zip(sorted(got, key=order), sorted(want, key=order)):
+        assert all(x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b) if isinstance(x, float)), (a, b)
