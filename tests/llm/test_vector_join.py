@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from salience.llm import vector_join
 from salience.llm.vector_join import similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, links string, node int"  # the last two clash with inner names
@@ -31,8 +31,15 @@ def expected(rows: list[tuple]) -> dict[int, tuple[int, int]]:
         least = new
 
 
-def test_links_of_copies_groups_and_chains(spark, monkeypatch):
-    monkeypatch.setattr(vector_join, "BLOCK", 32)  # so that lists have several blocks
+@pytest.fixture()
+def small_blocks(spark):
+    """Lists are read in several blocks each."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 32)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_links_of_copies_groups_and_chains(spark, small_blocks):
     draw = np.random.default_rng(2)
     vectors = [v for v in draw.normal(size=(600, 32))]
     big = draw.normal(size=32)
