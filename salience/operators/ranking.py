@@ -1,15 +1,15 @@
 """Ordering, top-N and positions, globally or within groups.
 
-Small N uses Spark's top-k machinery: ``orderBy(...).limit(n)`` plans as
-``TakeOrderedAndProject`` and ``row_number() <= n`` over a window plans a
-partial ``WindowGroupLimit`` before the shuffle, so a hot group sends at most
-N rows per map task.
+A top N of any size is ``orderBy(...).limit(n)``, and per group ``row_number() <= n``.
+Spark limits both before the shuffle: each task sends at most N rows, or N of every
+group, so a hot group costs no more than others. ``salience.session`` has the two
+settings from which N on Spark sorts on disk instead of in memory.
 
-Unbounded N ("keep all", ``n < 0``) and full positions never put a group or
-the whole table into one task: rows are range-partitioned on the ordering,
-each row gets its index within its partition, and a per-partition size table
-(one row per partition and group piece, so bounded by the number of groups
-plus partitions) turns that into an exact position.
+To keep all rows (``n < 0``) and for full positions, a group or the whole table never
+goes into one task: rows are range-partitioned on the ordering, each row gets its
+index within its partition, and a per-partition size table (one row per
+partition and group piece, so bounded by the number of groups plus
+partitions) turns that into an exact position.
 
 The range-partitioned, sorted rows are checkpointed to the shared checkpoint
 folder before they are numbered. Both the size table and the numbered rows
@@ -26,11 +26,6 @@ from pyspark.sql import functions as F
 
 from salience.plans.workspace import checkpointed
 
-# Up to this N a global top-N is taken with an in-memory top-k per task.
-TOP_N_IN_MEMORY = 10_000
-# Up to this N a per-group top-N uses a window with a partial group limit.
-GROUP_LIMIT_IN_MEMORY = 1_000
-
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
@@ -92,17 +87,12 @@ def top_n(
     ``n = 0`` gives no rows and ``n < 0`` keeps every row. These are N rows,
     not N distinct scores; ``order`` should end in unique ids for a total order.
     """
-    if n == 0:
-        return df.limit(0).withColumn(rank_col, F.lit(1))
-    if 0 < n <= TOP_N_IN_MEMORY:
+    if n >= 0:
         keys = [F.col(o) if isinstance(o, str) else o for o in order]
         head = df.orderBy(*keys).limit(n)
-        # At most n rows reach this window, so one partition is fine.
+        # Only the n rows asked for reach this window.
         return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*keys)))
-    ranked = positions(df, order, name="_pos")
-    if n > 0:
-        ranked = ranked.filter(F.col("_pos") < n)
-    return ranked.withColumn(rank_col, (F.col("_pos") + 1).cast("int")).drop("_pos")
+    return positions(df, order, name="_pos").withColumn(rank_col, (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def top_n_per_group(
@@ -116,13 +106,8 @@ def top_n_per_group(
 
     Null group values form their own group. ``n < 0`` keeps every row.
     """
-    if n == 0:
-        return df.limit(0).withColumn(rank_col, F.lit(1))
-    keys = [F.col(o) if isinstance(o, str) else o for o in order]
-    if 0 < n <= GROUP_LIMIT_IN_MEMORY:
+    if n >= 0:
+        keys = [F.col(o) if isinstance(o, str) else o for o in order]
         w = Window.partitionBy(*by).orderBy(*keys)
         return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
-    ranked = positions(df, order, by=by, name="_pos")
-    if n > 0:
-        ranked = ranked.filter(F.col("_pos") < n)
-    return ranked.withColumn(rank_col, (F.col("_pos") + 1).cast("int")).drop("_pos")
+    return positions(df, order, by=by, name="_pos").withColumn(rank_col, (F.col("_pos") + 1).cast("int")).drop("_pos")

@@ -19,7 +19,7 @@ from salience.operators.scoring import line_scores, lookup_word_counts
 from salience.plans.coverage import summarize_by_coverage
 from salience.plans.summarize import summarize, summarize_per_group, summarize_with_counts
 from salience.plans.workspace import fresh_dir
-from salience.sources.feed import distinct_messages, feed_lines, utc_day
+from salience.sources.feed import distinct_messages, feed_lines, stored_feed_lines, utc_day
 from salience.sources.tables import read_table
 
 INT32_MAX = 2_147_483_647
@@ -32,7 +32,7 @@ def feed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_summary(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The N best feed lines under the feed's own counts, ties by msg_id."""
-    out = summarize(feed_lines(spark, tables_dir, ["sentence"]), ["msg_id"], n)
+    out = summarize(stored_feed_lines(spark, tables_dir, ["sentence"]), ["msg_id"], n)
     return out.select("msg_id", "score", "sentence", "rank")
 
 
@@ -42,7 +42,7 @@ def feed_summary_per_document(spark: SparkSession, tables_dir: str, n: int = 3)
     One document may hold a large share of the feed; its counts are spread
     over (document, word) keys and its top-N is limited per task first.
     """
-    lines = feed_lines(spark, tables_dir, ["doc_ref", "line_no", "sentence"]).filter(
+    lines = stored_feed_lines(spark, tables_dir, ["doc_ref", "line_no", "sentence"]).filter(
         F.col("doc_ref").isNotNull()
     )
     out = summarize_per_group(
@@ -53,21 +53,21 @@ def feed_summary_per_document(spark: SparkSession, tables_dir: str, n: int = 3)
 
 def feed_summary_per_collection(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Each collection's N best lines under that collection's own counts."""
-    lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["collection", "sentence"])
     out = summarize_per_group(lines, ["msg_id"], ["collection"], n, null_groups=False)
     return out.select("collection", "msg_id", "score", "sentence", "rank")
 
 
 def feed_top_sentences_per_lang(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The N best lines per language (null is a group), scored with feed-wide counts."""
-    lines = feed_lines(spark, tables_dir, ["lang", "sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["lang", "sentence"])
     out = summarize_per_group(lines, ["msg_id"], ["lang"], n, counts_by=())
     return out.select("lang", "msg_id", "score", "sentence", "rank")
 
 
 def nonredundant_collection_summaries(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """For every collection, N lines that cover its most frequent words without repeating them."""
-    lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["collection", "sentence"])
     return summarize_by_coverage(lines, ["msg_id"], ["collection"], n).select(
         "collection", "rank", "msg_id", "gain", "sentence"
     )
@@ -83,7 +83,7 @@ def collection_default_summaries(spark: SparkSession, tables_dir: str) -> DataFr
     """
     # The collections table is a fixed configuration list that does not grow.
     config = read_table(spark, tables_dir, "collections", ["collection", "default_n"], False)
-    lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["collection", "sentence"])
     counts = count_tokens(lines, ["collection"])
     scores = line_scores(lines, counts, ["msg_id"], ["collection"], null_groups=False)
     scores = scores.join(F.broadcast(config), "collection", "inner")
@@ -98,7 +98,7 @@ def collection_default_summaries(spark: SparkSession, tables_dir: str) -> DataFr
 
 def vocabulary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection: distinct lines, word occurrences, distinct words, words seen once."""
-    lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["collection", "sentence"])
     counts = count_tokens(lines, ["collection"])
     words = counts.groupBy("collection").agg(
         F.sum("cnt").alias("tokens"),
@@ -151,7 +151,7 @@ def missed_token_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection, how many raw tokens find no count under feed-wide counts."""
     from salience.functions.text import raw_tokens
 
-    lines = feed_lines(spark, tables_dir, ["collection", "sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["collection", "sentence"])
     counts = word_count(lines)
     tokens = lines.select("msg_id", "collection", F.explode_outer(raw_tokens("sentence")).alias("token"))
     looked = lookup_word_counts(tokens, counts)
@@ -176,7 +176,7 @@ def repeated_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_overflow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose exact score does not fit a 32-bit signed integer."""
-    lines = feed_lines(spark, tables_dir, ["sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["sentence"])
     scores = line_scores(lines, word_count(lines), ["msg_id"])
     return scores.filter(F.col("score") > INT32_MAX).select("msg_id", "score")
 
@@ -223,7 +223,7 @@ def summary_from_sampled_counts(
     Every line is still scored and ranked. Sampling is the feature: the
     estimated counts, not the set of lines, are approximate.
     """
-    lines = feed_lines(spark, tables_dir, ["sentence"])
+    lines = stored_feed_lines(spark, tables_dir, ["sentence"])
     sampled = word_count(lines.sample(fraction=fraction, seed=seed))
     scaled = sampled.select(
         "word", F.round(F.col("cnt") / F.lit(fraction)).cast("bigint").alias("cnt")

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from salience.functions.text import IGNORED_PUNCTUATION
 from salience.operators.counting import count_tokens
-from salience.operators.ranking import (
-    GROUP_LIMIT_IN_MEMORY,
-    TOP_N_IN_MEMORY,
-    top_n,
-    top_n_per_group,
-)
+from salience.operators.ranking import top_n, top_n_per_group
 from salience.operators.scoring import line_scores
 
+# Up to so many chosen lines, their ids are handed to the scan that fetches their text.
+FETCHED_BY_ID = 10_000
+
 
 def _order(ids: Sequence[str]) -> list:
     return [F.desc("score"), *[F.asc(i) for i in ids]]
@@ -32,7 +30,7 @@ def _with_text(
 ) -> DataFrame:
     """Join the chosen rows back to their text on the unique line ids.
 
-    A bounded top-N (at most ``TOP_N_IN_MEMORY`` rows, the result itself) is
+    A bounded top-N (at most ``FETCHED_BY_ID`` rows, the result itself) is
     computed once and held as a small local table. Its id values then filter
     the text side; Spark pushes those filters below the line split into the
     scan, where Parquet row-group statistics skip everything that cannot
@@ -70,7 +68,7 @@ def summarize_with_counts(
     keep = list(dict.fromkeys([*ids, *order_ids]))
     scores = line_scores(lines, counts, keep, (), col, normalize)
     best = top_n(scores, n, _order(order_ids))
-    bounded = 0 < n <= TOP_N_IN_MEMORY
+    bounded = 0 < n <= FETCHED_BY_ID
     return _with_text(best, lines, ids, text_cols or [col], bounded)
 
 
@@ -116,11 +114,3 @@ def summarize_per_group(
     scores = line_scores(lines, counts, keep, counts_by, col, null_groups=null_groups)
     best = top_n_per_group(scores, by, n, _order(order_ids))
     return _with_text(best, lines, ids, text_cols or [col], bounded=False)
-
-
-__all__ = [
-    "GROUP_LIMIT_IN_MEMORY",
-    "summarize",
-    "summarize_per_group",
-    "summarize_with_counts",
-]

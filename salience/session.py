@@ -8,6 +8,8 @@
   adaptive execution broadcasts a join side once its shuffle output has
   been measured below the adaptive threshold. A table that grows with the
   data is therefore never broadcast on a guess.
+* A top N is taken in memory up to 100,000 rows and sorted on disk beyond, and a
+  top N per group is always cut down before the shuffle, whatever its N.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.execution.topKSortFallbackThreshold": "100000",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2147483647",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salience.sources.tables import read_table
+from salience.plans.workspace import fresh_dir
+from salience.sources.tables import read_table, spread
 
 FEED_COLUMNS = (
     "msg_id",
@@ -49,6 +50,21 @@ def feed_lines(
     return distinct_messages(raw, cols)
 
 
+def stored_feed_lines(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("collection", "sentence")
+) -> DataFrame:
+    """``feed_lines`` written to the shared folder and read from there.
+
+    For jobs that read the lines more than once (to count, to score and to fetch text):
+    repeated deliveries are then removed once, and each later read takes only the
+    columns it needs.
+    """
+    path = fresh_dir(spark, "feed-lines")
+    lines = feed_lines(spark, tables_dir, columns)
+    lines.write.parquet(path)
+    return spread(spark.read.schema(lines.schema).parquet(path))
+
+
 def utc_day(ts: str = "emitted_at") -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from salience.operators.counting import word_count
+from salience.operators.ranking import top_n, top_n_per_group
 from salience.operators.scoring import line_scores
 from salience.plans import conversations, documents, feed
 
@@ -75,3 +76,18 @@ def test_conversation_tokens_do_not_carry_their_line(spark, sf001):
     plan = plan_of(conversations.conversation_summaries(spark, sf001))
     carried = re.findall(r", \[([^\[\]]*)\], true, \[token", plan)
     assert carried and not any("sentence" in columns for columns in carried)
+
+
+def test_feed_text_is_deduplicated_once(spark, sf001):
+    """Jobs that read the feed's lines several times read them from one deduplicated copy."""
+    for job in (feed.feed_summary, feed.feed_summary_per_document, feed.collection_default_summaries, feed.missed_token_rate):
+        assert "min_by" not in plan_of(job(spark, sf001))
+
+
+def test_any_n_is_limited_before_the_shuffle(spark):
+    rows = spark.range(0, 50_000, 1, 8).select("id", (F.col("id") % 3).alias("kind"))
+    best = top_n_per_group(rows, ["kind"], 12_000, [F.desc("id")])
+    assert "WindowGroupLimit" in plan_of(best) and best.count() == 36_000
+    first = top_n(rows, 12_000, [F.desc("id")])
+    assert [r["rank"] for r in first.orderBy("rank").filter("rank in (1, 12000)").collect()] == [1, 12_000]
+    assert first.count() == 12_000 and top_n(rows, 0, ["id"]).count() == top_n_per_group(rows, ["kind"], 0, ["id"]).count() == 0
