@@ -245,7 +245,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     when their overlap is at least 75% of their union, and ``component_id`` is
     the smallest id reachable by links, the own one included. Null and empty
     texts have an empty set and link with nothing. Ids are integers; a row
-    with a null id takes part with a component of its own (null).
+    with a null id takes part with a component of its own (null). Rows that repeat
+    an id with other texts share the smallest component of any of them.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
@@ -308,9 +309,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt = may_link.select("doc_id", "n_shingles", "grams").join(placed, "doc_id")
     links = dealt.groupBy("tile").applyInPandas(_multiply, "a bigint, b bigint")
     reached = connected_components(links).withColumnRenamed("node", "first_id")
-    found = members.join(reached, "first_id", "left").select(
-        "doc_id", F.coalesce("component", "first_id").alias("component_id")
-    ).distinct()
+    found = members.join(reached, "first_id", "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("component", "first_id")).alias("component_id")
+    )
     return rows.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

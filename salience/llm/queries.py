@@ -82,7 +82,7 @@ def toxicity_of(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Labels of a third of the ids are never learned from, so that they can
     measure the network: ``held_out`` marks these rows.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"], spread_rows=False).filter(~held_out)
     network = train(training_rows(docs, labels))
     return score_toxicity(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -203,6 +203,13 @@ def test_text_that_browsers_show(html, text):
     assert visible_text(html) == text
 
 
+def test_near_duplicates_return_each_row_of_a_repeated_id(spark):
+    texts = [" ".join(NEAR), " ".join([*NEAR[:-1], "x"]), "some other text", "some other text", "on its own here", ""]
+    rows = list(zip([5, 7, 7, 9, 9, 9], texts))
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(k, 5) for k in (5, 7, 7, 9, 9, 9)]  # 9 is reached through 7
+
+
 def test_licenses(spark, none):
     plain = [(k, " ".join(np.random.default_rng(k).choice(["sun", "the", "rain", "version", "is", "work"], 40)), "a", "h", 0) for k in range(200)]
     noted = [(1001, "text\nReleased under the MIT License.", "a", "h", 0), (1002, None, "a", "h", 0)]
