@@ -210,6 +210,11 @@ def test_near_duplicates_return_each_row_of_a_repeated_id(spark):
     assert sorted((r.doc_id, r.component_id) for r in got) == [(k, 5) for k in (5, 7, 7, 9, 9, 9)]  # 9 is reached through 7
 
 
+@pytest.fixture(scope="module")
+def licences():
+    return LicenceModel(["the rain is under way and all work is done", "a version of the sun", "terms of the software are free"])
+
+
 def test_licenses(spark, none):
     plain = [(k, " ".join(np.random.default_rng(k).choice(["sun", "the", "rain", "version", "is", "work"], 40)), "a", "h", 0) for k in range(200)]
     noted = [(1001, "text\nReleased under the MIT License.", "a", "h", 0), (1002, None, "a", "h", 0)]
@@ -237,6 +242,39 @@ def test_wrapped_and_neighbouring_licenses():
     assert set(model.scan("Released under the MIT License.\nReleased under the BSD License.")) == {"MIT", "BSD"}
 
 
+@pytest.mark.parametrize("notice, families", [
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", {"GPL-2.0"}),
+    ("You may copy this under the terms of the GNU Lesser General Public License v2.1.", {"LGPL-2.1"}),
+    ("Licensed under version 3 of the GNU Affero General Public License.", {"AGPL-3.0"}),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", {"CC-BY-ND"}),
+    ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA"}),
+    ("Made available under the terms of the Eclipse Public License 2.0, which is available online.", {"EPL-2.0"}),
+    ("Licensed under the Apache License, Version 1.1.", {"Apache-1.1"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", {"ISC"}),
+    ("// SPDX-License-Identifier: MIT", {"MIT"}),
+    # Licences that the scan doesn't know, and mentions that license nothing.
+    ("Released under the GNU Free Documentation License 1.3.", set()),
+    ("Licensed under CC BY-XY 4.0.", set()),
+    ("The GNU General Public License version 3 was published in 2007.", set()),
+    ("The MIT License is short. All rights of the reserved kind are rare.", set()),
+])
+def test_close_relatives_among_licenses(licences, notice, families):
+    rain = "the rain is under way and all work is done " * 20
+    for text in (notice, f"{rain}\n{notice}\n{rain}", f"{notice}\n\nReleased under the BSD License."):
+        assert set(licences.scan(text)) - {"BSD"} == families
+    assert "BSD" in licences.scan(text)
+
+
+def test_license_probabilities_are_calibrated(licences):
+    # Windows made up from other draws than those of training.
+    usual = [["sun", "rain", "license", "terms", "under", "free"] * 5]
+    x, y = licences._examples(usual, np.random.default_rng(99))
+    stated = 1 / (1 + np.exp(-(x @ licences.weights * licences.scale + licences.shift)))
+    for low in (0.0, 0.1, 0.5, 0.9):
+        among = (stated >= low) & (stated < max(low * 1.8, 0.1) if low < 0.9 else stated >= low)
+        assert abs(stated[among].mean() - y[among].mean()) < 0.15
+
+
 def test_toxicity_on_unseen_texts(spark, none):
     # Made-up words stand for insults; each has forms that training never sees.
     rng = np.random.default_rng(1)
