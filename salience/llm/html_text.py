@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S
 )
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"style\s*=.*visibility\s*:\s*(visible|hidden|collapse)", re.I | re.S)
+_SPAN = re.compile(r"(?:^|\s)(col|row)span\s*=\s*[\"']?\s*([0-9]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -48,6 +50,8 @@ CLOSES = {
 }
 # An end tag finds its element only inside the innermost of these; those of table parts look through the whole table.
 CELLS, TABLE_PARTS = {"td", "th", "caption", "table"}, {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
+# A cell spans so many columns and rows at most, as in browsers.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 # Columns wider than this are not padded.
 WIDEST = 40
 
@@ -55,11 +59,14 @@ WIDEST = 40
 class _Box:
     """Text of a page, list item, cell or table while it is open."""
 
-    def __init__(self, is_table: bool = False):
+    def __init__(self, is_table: bool = False, attributes: str = ""):
         self.is_table = is_table
+        spans = {kind.lower(): int(n[:9]) for kind, n in _SPAN.findall(attributes)} if "span" in attributes.lower() else {}
+        self.across = min(spans.get("col") or 1, MOST_COLUMNS)
+        self.down = min(spans.get("row", 1) or MOST_ROWS, MOST_ROWS)
         self.lines: list[str] = [""]
         self.gap = 0  # line ends owed before the next text
-        self.rows: list[list[str]] = []
+        self.rows: list[list[tuple[str, int, int]]] = []  # cells with the columns and rows that they span
         self.items = 0
 
     def write(self, text: str, keep_spaces: bool) -> None:
@@ -100,23 +107,47 @@ class _Box:
             self.block(1)
             self.paste(lines)
 
-    def table(self) -> list[str]:
-        widths = [0] * max(map(len, self.rows), default=0)
+    def placed(self) -> list[list[tuple[int, int, str]]]:
+        """Rows of cells with their first column and the one after their last."""
+        rows, below = [], {}  # rows that a cell from above still covers, by column
         for row in self.rows:
-            for k, cell in enumerate(row):
-                widths[k] = max(widths[k], len(cell) if len(cell) <= WIDEST else 0)
-        return [" | ".join(c.ljust(widths[k]) for k, c in enumerate(row)).rstrip() for row in self.rows]
+            covered, below = below, {c: n - 1 for c, n in below.items() if n > 1}
+            cells, column = [], 0
+            for text, across, down in row:
+                while column in covered:
+                    cells.append((column, column + 1, ""))
+                    column += 1
+                cells.append((column, column + across, text))
+                if down > 1:
+                    below.update(dict.fromkeys(range(column, column + across), down - 1))
+                column += across
+            rows.append(cells)
+        return rows
+
+    def table(self) -> list[str]:
+        rows = self.placed()
+        # Columns in which no cell starts take no room.
+        widths = dict.fromkeys(sorted({start for row in rows for start, _, _ in row}), 0)
+        room = lambda start, end: widths[start] if end == start + 1 else sum(w + 3 for c, w in widths.items() if start <= c < end) - 3
+        for spanning in (False, True):
+            for start, end, cell in (c for row in rows for c in row if (c[1] > c[0] + 1) == spanning):
+                if len(cell) <= WIDEST and len(cell) > room(start, end):
+                    last = max(c for c in widths if start <= c < end) if spanning else start
+                    widths[last] += len(cell) - room(start, end)
+        return [" | ".join(cell.ljust(room(start, end)) for start, end, cell in row).rstrip() for row in rows]
 
 
 def visible_text(html: str | None) -> str:
     """All visible text of a page; blocks on lines of their own, list items marked, table cells aligned."""
     html = html or ""
     boxes, open_tags, unseen, pre = [_Box()], [], 0, 0
+    veiled = [False]  # whether text is invisible but for elements that say otherwise, for each open element
     place = 0
 
     def close() -> None:
         nonlocal unseen, pre
         tag, hidden = open_tags.pop()
+        veiled.pop()
         if hidden < 0 and not unseen:
             boxes[-1].write(" ", False)
         unseen -= hidden
@@ -135,7 +166,7 @@ def visible_text(html: str | None) -> str:
                 outer.paste(box.table())
             else:
                 outer.rows = outer.rows or [[]]
-                outer.rows[-1].append(" ".join(filter(None, lines)))
+                outer.rows[-1].append((" ".join(filter(None, lines)), box.across, box.down))
         if tag in BLOCKS and not unseen:
             boxes[-1].block(2 if tag in SPACED and not any(t == "li" for t, _ in open_tags) else 1)
 
@@ -147,7 +178,7 @@ def visible_text(html: str | None) -> str:
         text = html[place : token.start() if token else len(html)]
         if unseen and open_tags[-1][0] == "head" and text.strip():
             close()
-        if text and not unseen:
+        if text and not unseen and not veiled[-1]:
             boxes[-1].write(unescape(text) if "&" in text else text, pre > 0)
         if not token:
             break
@@ -182,7 +213,7 @@ def visible_text(html: str | None) -> str:
                     close()
             elif open_tags[k][0] in stop[1]:
                 break
-        if tag == "br" and not unseen:
+        if tag == "br" and not unseen and not veiled[-1]:
             boxes[-1].end_rows()
             boxes[-1].lines.append("")
         hidden = tag in UNSEEN or bool(attributes) and (
@@ -190,6 +221,10 @@ def visible_text(html: str | None) -> str:
         ) and bool(_HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)) or re.search(r"style\s*=", attributes, re.I) and _HIDDEN_STYLE.search(attributes))
         if drawing:
             hidden = hidden + (tag in UNDRAWN) - (tag in DRAWN)
+        if tag == "details" and not re.search(r"(?:^|\s)open(?=[\s=/]|$)", attributes, re.I):
+            hidden = hidden + 1
+        elif tag == "summary" and open_tags and open_tags[-1][0] == "details" and open_tags[-1][1]:
+            hidden = hidden - 1  # the only part of closed details that is shown
         if tag in EMPTY:
             if tag == "hr":
                 boxes[-1].block(1)
@@ -197,12 +232,14 @@ def visible_text(html: str | None) -> str:
         if tag in BLOCKS and not unseen:
             boxes[-1].block(2 if tag in SPACED and not any(t == "li" for t, _ in open_tags) else 1)
         if tag in ("li", "td", "th", "table"):
-            boxes.append(_Box(tag == "table"))
+            boxes.append(_Box(tag == "table", attributes))
         if tag == "tr":
             boxes[-1].rows.append([])
         if tag in ("ul", "ol"):
             boxes[-1].items = 0
         open_tags.append((tag, hidden))
+        visibility = _VISIBILITY.search(attributes) if "isib" in attributes.lower() else None
+        veiled.append(visibility[1].lower() != "visible" if visibility else veiled[-1])
         unseen += hidden
         if hidden < 0 and not unseen:
             boxes[-1].write(" ", False)
@@ -210,7 +247,7 @@ def visible_text(html: str | None) -> str:
         if tag in RAW:
             finish = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, place)
             body = html[place : finish.start() if finish else len(html)]
-            if not unseen:
+            if not unseen and not veiled[-1]:
                 boxes[-1].write(unescape(body), True)
             place = finish.start() if finish else len(html)
     while open_tags:
