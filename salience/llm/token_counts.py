@@ -6,13 +6,14 @@ each character, and dynamic programming carries the best score and its number
 of pieces only. Ties go to the earliest start, as in the tokenizer, and a
 character without a piece counts as its UTF-8 bytes.
 
-Pieces hold a word mark (U+2581, for the space before a word) at their start
-only, so words are segmented one by one, and each task remembers the counts of
-the words it has seen.
+Pieces hold word marks (U+2581, for the spaces before a word) at their start
+only, so words with the spaces before them are segmented one by one, and each
+task remembers the counts of those it has seen.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
+_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 _KEPT_WORDS = 300_000  # counts remembered by a task
 
 
@@ -43,9 +45,7 @@ class TokenCounter(dict):
         super().__init__()
         self.pieces = ahocorasick.Automaton()
         for piece, score in vocabulary:
-            # Runs of spaces are segmented space by space.
-            if MARK not in piece[1:]:
-                self.pieces.add_word(piece, (len(piece), score))
+            self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - 10.0
 
@@ -75,7 +75,7 @@ class TokenCounter(dict):
         """Tokens of a text; a word mark stands before it and for every space in it."""
         if not text:
             return 0
-        return sum(map(self.__getitem__, [MARK + w for w in text.replace(MARK, " ").split(" ")]))
+        return sum(map(self.__getitem__, _WORD.findall(MARK + text.replace(" ", MARK))))
 
 
 def count_tokens(

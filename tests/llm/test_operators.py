@@ -21,7 +21,7 @@ from salience.llm.html_text import page_text, visible_text
 from salience.llm.licenses import NOTICES, LicenceModel, scan_licenses
 from salience.llm.line_dedup import drop_repeated_passages
 from salience.llm.mixing import mix_sources
-from salience.llm.token_counts import count_tokens, read_vocabulary
+from salience.llm.token_counts import TokenCounter, count_tokens, read_vocabulary
 from salience.llm.toxicity import Vocabulary, _worst, score_toxicity, train, training_rows, words_of
 
 DOCS = "doc_id bigint, text string, source string, hash string, place int"  # the last two clash with inner names
@@ -158,16 +158,27 @@ def test_chats_read_back_as_they_were(spark, window, history):
         assert got[c].turns_sha256 == sha("".join(f"{role}\n{text}\n" for _, role, text in sorted(own)))
 
 
-def test_token_counts_match_the_tokenizer(docs, none):
+def test_token_counts_match_the_tokenizer(spark, docs, none):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = [p for p in read_vocabulary(model) if "▁" not in p[0][1:]]
+    pieces = read_vocabulary(model)
     spare = [(f"<0x{b:02X}>", -2e9) for b in range(256)]
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces, *spare], 0, True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(split=False)
     got = {r.doc_id: r.n_tokens for r in count_tokens(docs, model).collect()}
     # The model puts a space before every text, also before one that has a space there.
     assert got == {k: len(tokenizer.encode(" " + t).ids) if t else 0 for k, t in enumerate(TEXTS)}
     assert count_tokens(none, model).count() == 0
+    indented = ["def f():\n        return  1" + " " * 40, "   ", "a" + " " * 17 + "b"]
+    frame = spark.createDataFrame(list(enumerate(indented)), "doc_id int, text string")
+    assert {r.doc_id: r.n_tokens for r in count_tokens(frame, model).collect()} == {k: len(tokenizer.encode(" " + t).ids) for k, t in enumerate(indented)}
+
+
+def test_runs_of_spaces_are_single_pieces_where_that_scores_best():
+    vocabulary = [("▁", -2.0), ("▁▁", -2.5), ("▁▁▁▁", -3.0), ("a", -1.0), ("▁a", -1.5)]
+    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, False))
+    counter = TokenCounter(vocabulary)
+    for text in ("a", "  a", "     a  a", "aa" + " " * 9, " " * 7 + "a a"):
+        assert counter.count(text) == len(tokenizer.encode("▁" + text.replace(" ", "▁")).ids)
 
 
 def test_visible_text(spark):
@@ -203,6 +214,20 @@ def test_text_that_browsers_show(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div style='visibility: hidden'>no<b style='visibility:visible'>yes</b>no<p>no</div>end", "yes\n\nend"),  # an invisible paragraph keeps its room
+    ("<div style='display:none'><b style='visibility:visible'>no</b></div>end", "end"),
+    ("a<details><summary>More</summary>no<p>no</p></details>b<details open><summary>S</summary>body</details>", "a\nMore\nb\nS\nbody"),
+    ("<details><summary>A</summary><details><summary>no</summary>no</details></details>b", "A\nb"),
+    ("<table><tr><th colspan=2>both<th>N<tr><td>one<td>two<td>3<tr><td>x<td>y<td>z</table>", "both      | N\none | two | 3\nx   | y   | z"),
+    ("<table><tr><td rowspan='2'>up<td>a<td>b<tr><td>c<td>d<tr><td>e<td>f<td>g</table>", "up | a | b\n   | c | d\ne  | f | g"),
+    ("<table><tr><td colspan=2>a wide one<td>1<tr><td>b<td>c<td>2</table>", "a wide one | 1\nb | c      | 2"),
+    ("<table><tr><td colspan=99999999>all<td colspan=0>x<tr><td>b</table>", "all | x\nb"),
+])
+def test_layout_of_spans_and_partly_hidden_text(html, text):
+    assert visible_text(html) == text
+
+
 def test_near_duplicates_return_each_row_of_a_repeated_id(spark):
     texts = [" ".join(NEAR), " ".join([*NEAR[:-1], "x"]), "some other text", "some other text", "on its own here", ""]
     rows = list(zip([5, 7, 7, 9, 9, 9], texts))
