@@ -2,9 +2,10 @@
 
 Pages are turned into text lines with built-in regular expressions only (no
 fetching and no HTML parser in Python): scripts, styles and navigation are
-dropped, the ``<article>`` element is kept when a page has one, block tags
-become line ends, remaining tags are removed, common entities are decoded,
-and lines are trimmed with blank ones dropped.
+dropped, and only the ``<article>`` element is kept when a page has one, with
+its own header and asides. Other pages lose theirs, as those hold the site's
+name and menus. Block tags become line ends, remaining tags are removed,
+common entities are decoded, and lines are trimmed with blank ones dropped.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from salience.plans.summarize import summarize_per_group
 from salience.sources.tables import read_table
 
-# Elements whose content is not page text.
-DROPPED_ELEMENTS = ("script", "style", "nav", "header", "footer", "noscript", "aside", "form")
+# Elements whose content is never page text, and those that are only inside an article.
+DROPPED_ELEMENTS = ("script", "style", "nav", "noscript")
+SITE_ELEMENTS = ("header", "footer", "aside", "form")
 # Tags that end a line of text.
-BLOCK_TAGS = "p|div|br|h[1-6]|li|tr|section|article|blockquote|pre|ul|ol|table|title"
+BLOCK_TAGS = "p|div|header|footer|aside|form|br|h[1-6]|li|tr|section|article|blockquote|pre|ul|ol|table|title"
 # Character entities decoded after tags are removed.
 ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
@@ -26,11 +28,10 @@ ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#
 def html_text(html: str | Column) -> Column:
     """The visible text of a page, one line per block."""
     h = F.col(html) if isinstance(html, str) else html
-    for tag in DROPPED_ELEMENTS:
-        h = F.regexp_replace(h, f"(?is)<{tag}\\b.*?</{tag}\\s*>", "\n")
+    without = lambda tags, page: F.regexp_replace(page, rf"(?is)<({'|'.join(tags)})\b.*?</\1\s*>", "\n")
+    h = without(DROPPED_ELEMENTS, F.regexp_replace(h, r"(?is)<!--.*?-->", ""))
     article = F.regexp_extract(h, r"(?is)<article\b[^>]*>(.*)</article\s*>", 1)
-    h = F.when(article != "", article).otherwise(h)
-    h = F.regexp_replace(h, r"(?is)<!--.*?-->", "")
+    h = F.when(article != "", article).otherwise(without(SITE_ELEMENTS, h))
     h = F.regexp_replace(h, f"(?i)</?({BLOCK_TAGS})\\b[^>]*>", "\n")
     h = F.regexp_replace(h, r"(?s)<[^>]*>", "")
     for entity, char in ENTITIES:

@@ -54,6 +54,15 @@ def test_sampled_counts_with_full_sample_equal_feed_summary(spark, sf001):
     assert sorted((r.rank, r.msg_id, r.score) for r in full) == sorted((r.rank, r.msg_id, r.score) for r in exact)
 
 
+def test_articles_keep_their_headlines(spark):
+    pages = [
+        (1, "<header>Site</header><nav>Menu</nav><article><header><h1>Headline</h1></header>Body<aside>Note</aside><nav>Next</nav></article><footer>Legal</footer>"),
+        (2, "<header>Site</header><p>Body</p><!-- <article>old</article> --><aside>Links</aside>"),
+    ]
+    got = page_lines(spark.createDataFrame(pages, "page_id int, html string")).orderBy("page_id", "line_no").collect()
+    assert [(r.page_id, r.sentence) for r in got] == [(1, "Headline"), (1, "Body"), (1, "Note"), (2, "Body")]
+
+
 def test_page_text(spark):
     # A made-up page: navigation and a script around an article.
     html = (
