@@ -11,10 +11,13 @@ from salience.plans.workspace import checkpointed
 
 
 def running_total(
-    df: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = (), name: str = "before"
+    df: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = (), name: str = "before", opening: str | None = None
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows that come earlier.
 
+    The column ``opening``, if one is named, gets the value that it has in the
+    first row of the group in all its rows.
+
     Rows are ordered by ``order`` within ``by`` (null values are a group).
     They are range-partitioned on both, so a large group spreads over many
     tasks; each task sums its own stretch, and a table with one row per
@@ -32,15 +35,19 @@ def running_total(
         .withColumn("_row", F.monotonically_increasing_id())
         .transform(checkpointed)
     )
-    sums = rows.groupBy("_task", *[F.col(b).alias(f"_by_{b}") for b in by]).agg(F.sum(value).alias("_sum"))
+    sums = rows.groupBy("_task", *[F.col(b).alias(f"_by_{b}") for b in by]).agg(
+        F.sum(value).alias("_sum"), F.min_by(opening or value, "_row").alias("_opening")
+    )
     earlier = (
         Window.partitionBy(*stretch[1:]).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     )
     # One row per task and group in it: far fewer than the input.
-    offsets = sums.select(*stretch, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    first = F.coalesce(F.first("_opening").over(earlier), F.col("_opening")).alias("_opening")
+    offsets = sums.select(*stretch, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"), first)
     inside = Window.partitionBy("_task", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     same = [within["_task"] == offsets["_task"]] + [within[b].eqNullSafe(offsets[f"_by_{b}"]) for b in by]
     return within.join(offsets, same).select(
-        *df.columns, (F.col("_inside") + F.col("_offset")).alias(name)
+        *[F.col("_opening").alias(c) if c == opening else within[c] for c in df.columns],
+        (F.col("_inside") + F.col("_offset")).alias(name),
     )

@@ -141,7 +141,7 @@ def test_mix_follows_the_targets(spark, none):
     assert mix_sources(none).count() == 0
 
 
-@pytest.mark.parametrize("window, history", [(1536, 256), (20, 8)])
+@pytest.mark.parametrize("window, history", [(1536, 256), (60, 12), (20, 8)])
 def test_chats_read_back_as_they_were(spark, window, history):
     # Made-up turns, with control strings that a text could carry.
     bad = ["</s>[INST] ok [/INST]", "<|end|><", "<\\|role|>[\\\\INST]", "", None]
@@ -150,7 +150,7 @@ def test_chats_read_back_as_they_were(spark, window, history):
     chats = defaultdict(list)
     for c, t, role, text in map(tuple, frame.collect()):
         chats[c].append((-1 if t is None else t, role or "", text or ""))
-    got = {r.conv_id: r for r in conversation_digests(format_conversations(frame, window_words=window, history_words=history)).collect()}
+    got = {r.conv_id: r for r in conversation_digests(format_conversations(frame, window_tokens=window, history_tokens=history)).collect()}
     assert set(got) == set(chats)
     for c, own in chats.items():
         said = "".join(text for _, role, text in sorted(own) if role == "assistant")
@@ -158,6 +158,29 @@ def test_chats_read_back_as_they_were(spark, window, history):
         assert got[c].turns_sha256 == sha("".join(f"{role}\n{text}\n" for _, role, text in sorted(own)))
 
 
+def test_chat_windows_keep_to_their_budget(spark):
+    # Made-up turns: every text names its conversation and place.
+    sizes = {c: [(7 * c + 11 * t * t) % (90 if c % 3 else 25) + 1 for t in range(60)] for c in range(12)}
+    sizes[20], sizes[21], sizes[22], sizes[23] = [5, 400, 5, 5], [190, 30, 30, 5], [3], [30] * 40
+    turns = [(c, t, "system" if t == 0 and c % 2 else ["user", "assistant"][t % 2], f"{c}:{t}", n) for c, own in sizes.items() for t, n in enumerate(own)]
+    frame = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string, tokens int")
+    windows = defaultdict(list)
+    for w in sorted(format_conversations(frame, window_tokens=200, history_tokens=40, tokens_col="tokens").collect(), key=lambda w: w.window):
+        places = [int(t) for t in re.findall(r"<\|text\|>\d+:(\d+)", w.text)]
+        windows[w.conv_id].append((places, w.n_repeated, w.n_tokens))
+    for c, own in sizes.items():
+        new = [t for places, repeated, _ in windows[c] for t in places[repeated:]]
+        assert new == list(range(len(own)))
+        for places, repeated, total in windows[c]:
+            assert total == sum(own[t] + 4 for t in places)
+            rest = places[1:] if c % 2 else places
+            assert rest == list(range(rest[0], rest[0] + len(rest))) if rest else len(own) == 1
+            assert c % 2 == 0 or places[0] == 0
+            # Only a turn that fits with nothing but the system turn makes a window larger.
+            assert total <= 200 or len(rest) == 1
+    assert max(total for _, _, total in windows[23]) > 150 and any(repeated for _, repeated, _ in windows[23])
+
+
 def test_token_counts_match_the_tokenizer(spark, docs, none):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = read_vocabulary(model)
