@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salience.functions.text import counted_words
 from salience.operators.bursts import word_bursts
+from salience.operators.centrality import central_sentences
 from salience.operators.collocations import collocations
 from salience.operators.counting import count_tokens, word_count
 from salience.operators.phrases import find_phrases, write_phrase_index
@@ -18,7 +19,8 @@ from salience.operators.ranking import positions, top_n_per_group
 from salience.operators.scoring import line_scores, lookup_word_counts
 from salience.plans.coverage import summarize_by_coverage
 from salience.plans.summarize import summarize, summarize_per_group, summarize_with_counts
-from salience.plans.workspace import fresh_dir
+from salience.plans.workspace import checkpointed, fresh_dir
+from salience.sinks.text_files import write_summary
 from salience.sources.feed import distinct_messages, feed_lines, stored_feed_lines, utc_day
 from salience.sources.tables import read_table
 
@@ -237,6 +239,14 @@ def collocations_per_collection(spark: SparkSession, tables_dir: str) -> DataFra
     return collocations(feed_lines(spark, tables_dir, ["collection", "sentence"]), ["collection"])
 
 
+def central_sentences_per_collection(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """How central every sentence of a collection is; each collection's N most central ones are written as its summary."""
+    ranked = checkpointed(central_sentences(feed_lines(spark, tables_dir, ["collection", "sentence"]), ["collection"]))
+    best = top_n_per_group(ranked.withColumnRenamed("centrality", "score"), ["collection"], n, [F.desc("score"), "sentence"])
+    write_summary(best, fresh_dir(spark, "central-sentences"), by=["collection"])
+    return ranked
+
+
 def feed_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each word of the feed was in the news, by UTC day of emission."""
     lines = feed_lines(spark, tables_dir, ["emitted_at", "sentence"])

@@ -6,11 +6,14 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from salience.operators.bursts import word_bursts
+from salience.operators.centrality import central_sentences
 from salience.operators.collocations import collocations
 from salience.operators.origins import carried_lines, line_origins
 from salience.operators.phrases import find_phrases, write_phrase_index
@@ -141,3 +144,27 @@ def test_topics_part_documents_with_different_words(spark):
     assert len(topics) == 80 and all(max(s.values()) >= 38 for s in sides)
     assert sides[0].most_common(1)[0][0] != sides[1].most_common(1)[0][0]
     assert document_topics(lines.limit(0), "doc").count() == 0
+
+
+def test_central_sentences_match_a_dense_solution(spark):
+    draw = random.Random(11)
+    vocabulary = [f"w{k}" for k in range(40)]
+    texts = {" ".join(draw.choices(vocabulary[: draw.choice([8, 40])], k=draw.randint(1, 9))) for _ in range(150)}
+    texts |= {"The same, the same!", "the same the same", "alone", "w1 w2", "W1, w2."}
+    groups = {"x": sorted(texts), None: ["one two", "one three", "four"], "y": ["a b", "B a."], "z": ["only"]}
+    rows = [(g, t) for g, own in groups.items() for t in [*own, own[0], "", " ,", None]]
+    lines = spark.createDataFrame(rows, "topic string, sentence string").repartition(4)
+    got = {(r.topic, r.sentence): (r.neighbours, r.centrality) for r in central_sentences(lines, ["topic"]).collect()}
+    assert len(got) == sum(map(len, groups.values()))
+    for group, own in groups.items():
+        words = [Counter(re.sub("[.,!]", "", t.lower()).split()) for t in own]
+        having = Counter(w for c in words for w in c)
+        names = list(having)
+        vectors = np.array([[c[w] * math.log(len(own) / having[w]) for w in names] for c in words])
+        lengths = np.linalg.norm(vectors, axis=1)
+        cosines = vectors @ vectors.T / np.maximum(np.outer(lengths, lengths), 1e-300)
+        linked = (cosines >= 0.2) | np.eye(len(own), dtype=bool)
+        exact = np.linalg.solve(np.eye(len(own)) - 0.85 * linked / linked.sum(axis=0), np.full(len(own), 0.15))
+        for k, text in enumerate(own):
+            assert got[group, text] == (linked[k].sum(), pytest.approx(exact[k], rel=1e-4)), (group, text)
+    assert central_sentences(lines.limit(0), ["topic"]).count() == 0
