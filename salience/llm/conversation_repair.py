@@ -119,10 +119,10 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     * ``repaired``: the resulting turns as ``role, text``.
 
     Turns are taken by number, null first, and by role and a digest of the text
-    where numbers repeat. Null roles and texts count as empty, and a null
-    ``conv_id`` as a conversation. Conversations that only the table
-    ``conversations`` names have no turns: all is zero or empty. One row holds a
-    conversation's text, as its turns are repaired together.
+    where numbers repeat; of equal turns the first one stays. Null roles and texts
+    count as empty, and a null ``conv_id`` as a conversation. Conversations that
+    only the table ``conversations`` names have no turns: all is zero or empty. One
+    row holds a conversation's text, as its turns are repaired together.
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     said = F.unhex(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256))
@@ -144,7 +144,7 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     found = facts.groupBy("conv_id").agg(
         F.coalesce(F.expr("max(turn) - min(turn) + 1 - size(collect_set(turn))"), F.lit(0)).cast("long").alias("gaps"),
         *[F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")],
-        F.sort_array(F.collect_list(F.struct("turn", "role", "said", "initial", "symbol"))).alias("rows"),
+        F.sort_array(F.collect_list(F.struct("turn", "role", "said", "again", "initial", "symbol"))).alias("rows"),
     ).selectExpr(
         "conv_id", "gaps", "blank", "duplicate", "truncated", "array_join(rows.initial, '') AS initials",
         "reverse(array_join(rows.symbol, '')) AS backwards",

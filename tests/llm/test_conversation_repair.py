@@ -75,3 +75,9 @@ def test_odd_conversations(spark):
     assert got[9].audit == "K" * 5000 and [t.text for t in got[9].repaired] == [r[3] for r in long]
     assert tuple(got[10])[1:] == (0, 0, 0, 0, 0, 0, "", [])
     assert repair_conversations(turns.limit(0)).count() == 0
+
+
+def test_of_equal_turns_the_later_one_goes(spark):
+    rows = [(1, 0, "user", "Hi."), (1, 0, "user", "Hi."), (1, 1, "assistant", "Yes."), (1, 1, "assistant", "Yes.")]
+    (got,) = repair_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert (got.duplicate, got.cost, got.audit) == (2, 4, "KDKD")
