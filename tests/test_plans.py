@@ -8,9 +8,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from salience.operators.counting import word_count
+from salience.operators.counting import count_tokens, word_count
 from salience.operators.ranking import top_n, top_n_per_group
-from salience.operators.scoring import line_scores
+from salience.operators.scoring import line_scores, own_line_scores
 from salience.plans import conversations, documents, feed
 
 
@@ -91,3 +91,13 @@ def test_any_n_is_limited_before_the_shuffle(spark):
     first = top_n(rows, 12_000, [F.desc("id")])
     assert [r["rank"] for r in first.orderBy("rank").filter("rank in (1, 12000)").collect()] == [1, 12_000]
     assert first.count() == 12_000 and top_n(rows, 0, ["id"]).count() == top_n_per_group(rows, ["kind"], 0, ["id"]).count() == 0
+
+
+def test_groups_with_own_counts_shuffle_texts_not_tokens(spark, sf001, monkeypatch):
+    assert "hashpartitioning(token" not in plan_of(documents.documents_summarize_per_document(spark, sf001))
+    rows = [(i, None if i % 5 == 0 else i % 5, ["the cat, The the", "", None, "a cat sat.", "the\x0bcat a"][i % 7 % 5]) for i in range(300)]
+    lines = spark.createDataFrame(rows, "id long, part long, sentence string")
+    want = sorted(map(str, line_scores(lines, count_tokens(lines, ["part"]), ["id"], ["part"]).collect()))
+    for chars in (10**6, 440, 0):  # no group, some groups and all groups are large
+        monkeypatch.setattr("salience.operators.scoring.GROUP_CHARS", chars)
+        assert sorted(map(str, own_line_scores(lines, ["id"], ["part"]).collect())) == want
