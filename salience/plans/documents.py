@@ -30,13 +30,15 @@ from salience.operators.scoring import (
     split_words,
 )
 from salience.plans.summarize import summarize, summarize_per_group, summarize_with_counts
-from salience.plans.workspace import fresh_dir
+from salience.plans.workspace import checkpointed, fresh_dir
 from salience.sinks.text_files import write_summary, write_word_counts
 from salience.sources.count_files import load_count_lines
 from salience.sources.tables import read_table
 from salience.sources.text_files import read_lines_in_order
 
 IDS = ["doc_id", "line_no"]
+# A saved count file of up to so many words is sent to every task whole.
+BROADCAST_WORDS = 500_000
 
 
 def document_lines(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -209,7 +211,10 @@ def documents_summarize_with_count_file(
         count_lines = count_lines.filter(F.col("path") == chosen)
     else:
         count_lines = count_lines.filter(F.col("path") == F.lit(path))
-    counts = load_count_lines(count_lines, "stop").select("word", "cnt")
+    counts = checkpointed(load_count_lines(count_lines, "stop").select("word", "cnt"))
+    if counts.count() <= BROADCAST_WORDS:
+        # Without the hint, all tokens of the corpus are shuffled before Spark sees how small the file is.
+        counts = F.broadcast(counts)
     out = summarize_with_counts(document_lines(spark, tables_dir), counts, IDS, n)
     return out.select("rank", *IDS, "score", "sentence")
 

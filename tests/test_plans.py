@@ -101,3 +101,8 @@ def test_groups_with_own_counts_shuffle_texts_not_tokens(spark, sf001, monkeypat
     for chars in (10**6, 440, 0):  # no group, some groups and all groups are large
         monkeypatch.setattr("salience.operators.scoring.GROUP_CHARS", chars)
         assert sorted(map(str, own_line_scores(lines, ["id"], ["part"]).collect())) == want
+
+
+def test_a_small_count_file_spares_shuffling_tokens(spark, sf001):
+    plan = plan_of(documents.documents_summarize_with_count_file(spark, sf001, n=20_000))
+    assert "hashpartitioning(token" not in plan
