@@ -103,6 +103,10 @@ def test_groups_with_own_counts_shuffle_texts_not_tokens(spark, sf001, monkeypat
         assert sorted(map(str, own_line_scores(lines, ["id"], ["part"]).collect())) == want
 
 
+def test_documents_of_the_feed_shuffle_texts_not_tokens(spark, sf001):
+    assert "hashpartitioning(token" not in plan_of(feed.feed_summary_per_document(spark, sf001))
+
+
 def test_a_small_count_file_spares_shuffling_tokens(spark, sf001):
     plan = plan_of(documents.documents_summarize_with_count_file(spark, sf001, n=20_000))
     assert "hashpartitioning(token" not in plan
