@@ -126,6 +126,16 @@ def test_phrases_with_repeated_and_unknown_words(spark, scratch):
     assert got == [("la la", 1, 0), ("la la", 1, 1), ("la la", 3, 1), ("la la la", 1, 0), ("la land", 1, 2), ("land", 1, 3), ("land", 3, 0)]
 
 
+def test_phrase_search_keeps_only_places_with_the_right_neighbours(spark, scratch, monkeypatch):
+    lines = spark.range(500).selectExpr("id", "if(id = 7, 'a b c d', 'x b y d') AS sentence")
+    write_phrase_index(lines, "id", f"{scratch}/index")
+    kept = []
+    monkeypatch.setattr("salience.operators.phrases.checkpointed", lambda df: kept.append(df.count()) or df)
+    table = spark.createDataFrame([(["b", "c"],), (["b", "y", "d"],), (["d", "b"],)], "words array<string>")
+    assert find_phrases(spark, f"{scratch}/index", table).count() == 500
+    assert kept == [500]
+
+
 def test_collocations_of_short_lines(spark):
     rows = [("x", t) for t in ["New York.", "new york", "New! York", "a", "", None, *[f"b{k} c{k}" for k in range(30)]]]
     got = collocations(spark.createDataFrame(rows, "topic string, sentence string"), ["topic"]).collect()
