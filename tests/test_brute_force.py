@@ -166,6 +166,9 @@ def test_central_sentences_match_a_dense_solution(spark):
     lines = spark.createDataFrame(rows, "topic string, sentence string").repartition(4)
     got = {(r.topic, r.sentence): (r.neighbours, r.centrality) for r in central_sentences(lines, ["topic"]).collect()}
     assert len(got) == sum(map(len, groups.values()))
+    small = central_sentences(lines, ["topic"], block=40).collect()
+    assert {(r.topic, r.sentence): r.neighbours for r in small} == {k: n for k, (n, _) in got.items()}
+    assert all(r.centrality == pytest.approx(got[r.topic, r.sentence][1], rel=1e-4) for r in small)
     for group, own in groups.items():
         words = [Counter(re.sub("[.,!]", "", t.lower()).split()) for t in own]
         having = Counter(w for c in words for w in c)
