@@ -64,6 +64,15 @@ def _carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["rev_id"], pa.array(origin, pa.list_(pa.int32()))], ["rev_id", "carried"])
 
 
+def with_older_text(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(rev_id, new, old)``: the lines of every revision and of the one before it, null for first revisions.
+
+    First revisions join by their own id: by the missing older one, their texts would all meet in one task.
+    """
+    older = texts.select(F.col("rev_id").alias("old_id"), F.col("new").alias("old"))
+    return texts.join(older.join(pairs.select("rev_id", "old_id"), "old_id").drop("old_id"), "rev_id", "left")
+
+
 def line_origins(revisions: DataFrame) -> DataFrame:
     """``(article_id, line_no, sentence, origin_rev_id, origin_changed_at)`` for the lines of all current articles.
 
@@ -79,9 +88,7 @@ def line_origins(revisions: DataFrame) -> DataFrame:
     texts = revisions.select("rev_id", text_lines(body).alias("new"))
     next_one = placed.select("article_id", (F.col("turn") + 1).alias("turn"), F.col("rev_id").alias("old_id"))
     pairs = placed.select("article_id", "turn", "rev_id").join(next_one, ["article_id", "turn"], "left")
-    older = texts.select(F.col("rev_id").alias("old_id"), F.col("new").alias("old"))
-    compared = texts.join(pairs.select("rev_id", "old_id"), "rev_id").join(older, "old_id", "left")
-    carried = compared.select("rev_id", "old", "new").mapInArrow(_carry, "rev_id bigint, carried array<int>")
+    carried = with_older_text(texts, pairs).select("rev_id", "old", "new").mapInArrow(_carry, "rev_id bigint, carried array<int>")
 
     own = F.struct(F.col("rev_id"), F.col("changed_at"))
     history = placed.join(carried, "rev_id").groupBy("article_id").agg(

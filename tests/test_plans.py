@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salience.operators.counting import count_tokens, word_count
 from salience.operators.ranking import top_n, top_n_per_group
+from salience.operators.origins import with_older_text
 from salience.operators.scoring import line_scores, own_line_scores
 from salience.plans import conversations, documents, feed
 
@@ -110,3 +111,19 @@ def test_documents_of_the_feed_shuffle_texts_not_tokens(spark, sf001):
 def test_a_small_count_file_spares_shuffling_tokens(spark, sf001):
     plan = plan_of(documents.documents_summarize_with_count_file(spark, sf001, n=20_000))
     assert "hashpartitioning(token" not in plan
+
+
+def test_first_revisions_are_compared_by_many_tasks(spark):
+    texts = spark.range(400).select(F.col("id").alias("rev_id"), F.array(F.lit("a line")).alias("new"))
+    pairs = spark.range(400).select(F.col("id").alias("rev_id"), F.when(F.col("id") % 10 == 0, F.col("id") + 1).alias("old_id"))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        compared = with_older_text(texts, pairs)
+        rows = compared.groupBy(F.spark_partition_id()).count().collect()
+        assert compared.filter("old is not null").count() == 40
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in rows) == 400 and max(r["count"] for r in rows) < 120
