@@ -127,3 +127,12 @@ def test_first_revisions_are_compared_by_many_tasks(spark):
         for key, value in kept.items():
             spark.conf.set(key, value)
     assert sum(r["count"] for r in rows) == 400 and max(r["count"] for r in rows) < 120
+
+
+def test_groups_are_dealt_to_more_tasks_as_the_text_grows(spark, monkeypatch):
+    lines = spark.range(400).select("id", (F.col("id") % 50).alias("part"), F.lit("a few words of text").alias("sentence"))
+    want = sorted(map(str, own_line_scores(lines, ["id"], ["part"]).collect()))
+    monkeypatch.setattr("salience.operators.scoring.TASK_CHARS", 190)
+    scores = own_line_scores(lines, ["id"], ["part"])
+    assert re.search(r"hashpartitioning\(_group#\d+L, 40\)", plan_of(scores))
+    assert sorted(map(str, scores.collect())) == want
