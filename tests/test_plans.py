@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from salience.functions.text import text_lines
 from salience.operators.counting import count_tokens, word_count
 from salience.operators.ranking import top_n, top_n_per_group
 from salience.operators.origins import with_older_text
@@ -136,3 +137,11 @@ def test_groups_are_dealt_to_more_tasks_as_the_text_grows(spark, monkeypatch):
     scores = own_line_scores(lines, ["id"], ["part"])
     assert re.search(r"hashpartitioning\(_group#\d+L, 40\)", plan_of(scores))
     assert sorted(map(str, scores.collect())) == want
+
+
+def test_lines_are_split_without_regular_expressions(spark):
+    texts = [(None,), ("",), ("\n",), ("\r\n",), ("a\r",), ("a\n\n",), ("a\r\r\nb",), ("é\n\rb\r\n\n",)]
+    split = spark.createDataFrame(texts, "text string").select(text_lines("text").alias("lines"))
+    assert [r.lines for r in split.collect()] == [[], [], [""], [""], ["a"], ["a", ""], ["a", "", "b"], ["é", "", "b", ""]]
+    plan = plan_of(split)
+    assert "regexp" not in plan and r"\r|" not in plan
