@@ -71,7 +71,13 @@ def latest_version(spark: SparkSession, base: str, schema: StructType) -> DataFr
 
 
 def append_batch(df: DataFrame, base: str, partitions: Sequence[str] = ()) -> None:
-    """Write rows of one batch (``df`` has a ``batch`` column) idempotently."""
+    """Write rows of one batch (``df`` has a ``batch`` column) idempotently.
+
+    Rows of one partition are brought together first, or every task would write a
+    file for every partition. Spark splits partitions that are too large for one task.
+    """
+    if partitions:
+        df = df.hint("rebalance", *partitions)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -105,6 +105,18 @@ def test_groups_with_own_counts_shuffle_texts_not_tokens(spark, sf001, monkeypat
         assert sorted(map(str, own_line_scores(lines, ["id"], ["part"]).collect())) == want
 
 
+def test_large_groups_send_frequent_words_to_every_task(spark, monkeypatch):
+    rows = [(i, None if i % 5 == 0 else i % 5, ["the cat, The the", "", None, f"a cat sat on {i % 50}.", f"the\x0bcat a {i % 50}"][i % 7 % 5]) for i in range(300)]
+    lines = spark.createDataFrame(rows, "id long, part long, sentence string")
+    want = sorted(map(str, line_scores(lines, count_tokens(lines, ["part"]), ["id"], ["part"]).collect()))
+    monkeypatch.setattr("salience.operators.scoring.GROUP_CHARS", 0)
+    for words in (10**6, 20, 0):  # all words, the frequent ones and none are sent
+        monkeypatch.setattr("salience.operators.scoring.SENT_WORDS", words)
+        scores = own_line_scores(lines, ["id"], ["part"])
+        assert sorted(map(str, scores.collect())) == want
+        assert words != 10**6 or not re.search(r"Exchange hashpartitioning\([^)]*token", scores._jdf.queryExecution().toString())
+
+
 def test_documents_of_the_feed_shuffle_texts_not_tokens(spark, sf001):
     assert "hashpartitioning(token" not in plan_of(feed.feed_summary_per_document(spark, sf001))
 

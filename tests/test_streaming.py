@@ -169,3 +169,10 @@ def test_sums_are_merged_now_and_then(spark, scratch):
     assert state.subfolders(spark, f"{scratch}/merged") == ["v=000000000001", "v=000000000003"]
     assert {r.word: r.cnt for r in state.read_sums(spark, scratch, kinds, "cnt").collect()} == {"all": 5, "once": 1}
     assert {r.word: r.cnt for r in state.read_sums(spark, scratch, kinds, "cnt", 1).collect()} == {"all": 2, "once": 1, "gone": 1}
+
+
+def test_a_partition_is_written_to_few_files(spark, scratch):
+    rows = spark.range(0, 800, 1, 8).select("id", (F.col("id") % 20).alias("day"), F.lit(0).alias("batch"))
+    state.append_batch(rows, f"{scratch}/log", ["day"])
+    written = spark.read.parquet(f"{scratch}/log")
+    assert written.count() == 800 and len(written.inputFiles()) == 20
