@@ -12,16 +12,41 @@ if every line were scored again after each choice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salience.functions.text import raw_tokens
+from salience.functions.text import may_be_counted, raw_tokens
 from salience.operators.counting import count_tokens
 from salience.operators.ranking import top_n_per_group
-from salience.operators.scoring import lookup_word_counts
-from salience.plans.workspace import checkpointed
+from salience.operators.scoring import least_sent_count, lookup_word_counts
+from salience.plans.workspace import checkpointed, fresh_dir
+
+
+# Up to so many chosen or short-listed lines are sent to every task.
+FEW_LINES = 100_000
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    path = fresh_dir(rows.sparkSession, "coverage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _renamed(rows: DataFrame, keys: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"_{c}") for c in keys], *others)
+
+
+def _same(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equality of ``keys`` with the renamed ones of the other side; null equals null."""
+    return reduce(and_, [rows[c].eqNullSafe(F.col(f"_{c}")) for c in keys])
+
+
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= FEW_LINES else rows
 
 
 def _choose(ids: list[str], keep: list[str], short_list: int):
@@ -50,11 +75,28 @@ def _choose(ids: list[str], keep: list[str], short_list: int):
         out = pd.DataFrame(chosen, columns=[*ids, "gain", "_turn"])
         for name in keep:
             out[name] = rows[name].iloc[0]
-        return out[[*keep, *ids, "gain", "_turn"]]
+        out["_left"] = left - len(chosen)
+        return out[[*keep, *ids, "gain", "_turn", "_left"]]
 
     return choose
 
 
+def _known_words(lines: DataFrame, ids: list[str], by: list[str], col: str) -> DataFrame:
+    """``(*by, *ids, word, cnt)``: the distinct raw tokens of every line that are counted words of its group.
+
+    The most frequent words are found in place, so few tokens are shuffled.
+    """
+    counts = checkpointed(count_tokens(lines, by, col))
+    least = least_sent_count(counts)
+    tokens = lines.select(*by, *ids, F.explode(F.array_distinct(raw_tokens(col))).alias("word"))
+    looked = lookup_word_counts(tokens, F.broadcast(counts.filter(F.col("cnt") >= least)), "word", by)
+    if least == 1:
+        return _stored(looked.filter("cnt > 0"))
+    looked = _stored(looked.filter((F.col("cnt") > 0) | may_be_counted("word")))
+    rare = lookup_word_counts(looked.filter("cnt = 0").drop("cnt"), counts.filter(F.col("cnt") < least), "word", by)
+    return looked.filter("cnt > 0").union(_stored(rare.filter("cnt > 0")))
+
+
 def summarize_by_coverage(
     lines: DataFrame, ids: Sequence[str], by: Sequence[str], n: int = 5, col: str = "sentence", short_list: int = 50
 ) -> DataFrame:
@@ -70,43 +112,31 @@ def summarize_by_coverage(
     ids, by = list(ids), list(by)
     if n < 0:
         raise ValueError("n is the number of lines to choose, 0 or more")
-    tokens = lines.select(*by, *ids, F.explode(F.array_distinct(raw_tokens(col))).alias("word"))
-    known = lookup_word_counts(tokens, count_tokens(lines, by, col), "word", by)
-    known = checkpointed(known.filter("cnt > 0").select(*by, *ids, "word", "cnt"))
+    if not n:
+        return lines.select(*by, *ids, F.lit(0).cast("bigint").alias("gain"), F.lit(1).alias("rank"), col).limit(0)
+    known = _known_words(lines, ids, by, col)
     group_kinds = ", ".join(f"`{c}` {known.schema[c].dataType.simpleString()}" for c in [*by, *ids])
 
-    def same(left: DataFrame, right: DataFrame, columns: list[str]):
-        return [left[c].eqNullSafe(right[f"_{c}"]) for c in columns]
-
-    chosen, passes = None, 0
-    while n:
-        rest, counted = known, None
-        if chosen is not None:
-            # Words of the chosen lines: as many as these few lines have.
-            picked = chosen.select(*[F.col(c).alias(f"_{c}") for c in [*by, *ids]])
-            covered = known.join(picked, same(known, picked, [*by, *ids]), "left_semi").select(
-                *[F.col(c).alias(f"_{c}") for c in [*by, "word"]]
-            ).distinct()
-            rest = known.join(covered, same(known, covered, [*by, "word"]), "left_anti")
-            counted = chosen.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.count("*").alias("_done"))
+    chosen, covered, passes = None, None, 0
+    while True:
+        rest = known if covered is None else known.join(_sent_if_few(covered), _same(known, [*by, "word"]), "left_anti")
         gains = rest.groupBy(*by, *ids).agg(F.sum("cnt").alias("_gain"))
         best = top_n_per_group(gains, by, short_list + 1, [F.desc("_gain"), *ids], "_place")
-        if counted is not None:
-            best = best.join(counted, same(best, counted, by), "left").withColumn(
-                "_left", n - F.coalesce("_done", F.lit(0))
-            ).filter("_left > 0")
-        else:
+        if chosen is None:
             best = best.withColumn("_left", F.lit(n))
-        best = best.select(*[F.col(c).alias(f"_{c}") for c in [*by, *ids]], "_place", "_left")
-        short = rest.join(best, same(rest, best, [*by, *ids])).select(*by, *ids, "word", "cnt", "_place", "_left")
-        new = short.groupBy(*by).applyInPandas(_choose(ids, by, short_list), f"{group_kinds}, gain bigint, _turn int")
+        else:
+            best = best.join(_renamed(chosen, by, ["_left"]).groupBy(*[f"_{c}" for c in by]).agg(F.min("_left").alias("_left")), _same(best, by))
+        best = checkpointed(best.filter("_left > 0").select(*[F.col(c).alias(f"_{c}") for c in [*by, *ids]], "_place", "_left"))
+        short = checkpointed(rest.join(_sent_if_few(best), _same(rest, [*by, *ids])).select(*by, *ids, "word", "cnt", "_place", "_left"))
+        new = short.groupBy(*by).applyInPandas(_choose(ids, by, short_list), f"{group_kinds}, gain bigint, _turn int, _left int")
         new = checkpointed(new.withColumn("_pass", F.lit(passes)))
-        if new.isEmpty():
-            break
+        # Words of the chosen lines: as many as these few lines have.
+        picked = short.join(_renamed(new, [*by, *ids]), _same(short, [*by, *ids]), "left_semi")
+        picked = _renamed(picked, [*by, "word"]).distinct()
+        covered = checkpointed(picked if covered is None else covered.union(picked))
         chosen = new if chosen is None else checkpointed(chosen.union(new))
         passes += 1
-    if chosen is None:
-        return lines.select(*by, *ids, F.lit(0).cast("bigint").alias("gain"), F.lit(1).alias("rank"), col).limit(0)
-    ranked = top_n_per_group(chosen, by, n, ["_pass", "_turn"]).drop("_pass", "_turn")
-    text = lines.select(*[F.col(c).alias(f"_{c}") for c in [*by, *ids]], col)
-    return ranked.join(text, same(ranked, text, [*by, *ids])).select(*by, *ids, "gain", "rank", col)
+        if new.filter("_left > 0").isEmpty():
+            break
+    ranked = checkpointed(_renamed(top_n_per_group(chosen, by, n, ["_pass", "_turn"]), [*by, *ids], ["gain", "rank"]))
+    return lines.join(_sent_if_few(ranked), _same(lines, [*by, *ids])).select(*by, *ids, "gain", "rank", col)

@@ -22,7 +22,7 @@ from salience.plans.topics import document_topics
 
 
 @pytest.mark.parametrize("short_list", [1, 3, 50])
-def test_coverage_chooses_the_largest_gain_each_time(spark, short_list):
+def test_coverage_chooses_the_largest_gain_each_time(spark, monkeypatch, short_list):
     draw = random.Random(8)
     words = [f"w{k}" for k in range(25)]
     rows = [(k, draw.choice(["a", "b", None]), " ".join(draw.choices(words, [1 / (k + 1) for k in range(25)], k=draw.randint(0, 7)))) for k in range(90)]
@@ -41,6 +41,10 @@ def test_coverage_chooses_the_largest_gain_each_time(spark, short_list):
     lines = spark.createDataFrame(rows, "id long, topic string, sentence string").repartition(3)
     got = summarize_by_coverage(lines, ["id"], ["topic"], 6, short_list=short_list).drop("sentence")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    for words in (12, 0):  # only the most frequent words, or none, are sent to every task
+        monkeypatch.setattr("salience.operators.scoring.SENT_WORDS", words)
+        few = summarize_by_coverage(lines, ["id"], ["topic"], 6, short_list=short_list).drop("sentence")
+        assert sorted(map(tuple, few.collect()), key=str) == sorted(want, key=str)
     assert summarize_by_coverage(lines, ["id"], ["topic"], 0).count() == summarize_by_coverage(lines.limit(0), ["id"], ["topic"]).count() == 0
 
 
