@@ -13,7 +13,7 @@ from salience.operators.counting import count_tokens, word_count
 from salience.operators.ranking import top_n, top_n_per_group
 from salience.operators.origins import with_older_text
 from salience.operators.scoring import line_scores, own_line_scores
-from salience.plans import conversations, documents, feed
+from salience.plans import conversations, documents, feed, topics
 
 
 def plan_of(df) -> str:
@@ -126,6 +126,15 @@ def test_a_small_count_file_spares_shuffling_tokens(spark, sf001):
     assert "hashpartitioning(token" not in plan
 
 
+def test_topics_are_learned_from_stored_numbers(spark, monkeypatch):
+    """No pass of the model looks up the words of the documents again."""
+    plans, fit = [], topics.LDA.fit
+    monkeypatch.setattr(topics.LDA, "fit", lambda self, rows: plans.append(plan_of(rows)) or fit(self, rows))
+    lines = spark.range(40).select((F.col("id") % 8).alias("doc"), F.concat(F.lit("sea w"), F.col("id") % 4).alias("sentence"))
+    assert topics.document_topics(lines, "doc", topics=2, passes=2, common=0.9).count() == 8
+    assert len(plans) == 1 and "UDF" not in plans[0]
+
+
 def test_first_revisions_are_compared_by_many_tasks(spark):
     texts = spark.range(400).select(F.col("id").alias("rev_id"), F.array(F.lit("a line")).alias("new"))
     pairs = spark.range(400).select(F.col("id").alias("rev_id"), F.when(F.col("id") % 10 == 0, F.col("id") + 1).alias("old_id"))
