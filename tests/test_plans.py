@@ -12,7 +12,7 @@ from salience.functions.text import text_lines
 from salience.operators.counting import count_tokens, word_count
 from salience.operators.ranking import top_n, top_n_per_group
 from salience.operators.origins import with_older_text
-from salience.operators.scoring import line_scores, own_line_scores
+from salience.operators.scoring import line_scores, own_line_scores, table_line_scores
 from salience.plans import conversations, documents, feed, topics
 
 
@@ -135,6 +135,18 @@ def test_topics_are_learned_from_stored_numbers(spark, monkeypatch):
     assert len(plans) == 1 and "UDF" not in plans[0]
 
 
+def test_lines_meet_their_count_table_without_shuffling_tokens(spark, monkeypatch):
+    texts = ["the cat, The the", "", None, "a cat sat.", "the\x0bcat a"]
+    lines = spark.createDataFrame([(i, i % 3, texts[i % 5]) for i in range(90)], "id long, part long, sentence string")
+    counts = spark.createDataFrame([(0, "the", 5), (0, "", 9), (0, "cat,", -2), (1, "cat", 7), (1, "The", 1 << 40)], "part long, word string, cnt long")
+    want = sorted(map(str, line_scores(lines, counts, ["id"], ["part"]).select("id", "part", "score").collect()))
+    for chars in (10**6, 100):  # one task and several tasks for each table
+        monkeypatch.setattr("salience.operators.scoring.GROUP_CHARS", chars)
+        scores = table_line_scores(lines, counts, ["id"], "part")
+        assert sorted(map(str, scores.select("id", "part", "score").collect())) == want
+        assert "hashpartitioning(token" not in plan_of(scores)
+
+
 def test_first_revisions_are_compared_by_many_tasks(spark):
     texts = spark.range(400).select(F.col("id").alias("rev_id"), F.array(F.lit("a line")).alias("new"))
     pairs = spark.range(400).select(F.col("id").alias("rev_id"), F.when(F.col("id") % 10 == 0, F.col("id") + 1).alias("old_id"))
